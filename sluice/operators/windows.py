@@ -66,8 +66,8 @@ def sliding_count(
         F.count(F.lit(1)).alias("_n")
     )
     steps = F.sequence(F.lit(0), F.lit(size_ms // slide_ms - 1))
-    fanned = per_slot.select(
-        (F.col("_slot") - F.explode(steps).cast("long") * F.lit(slide_ms)).alias("window_start_ms"),
+    fanned = per_slot.select("_slot", *keys, "_n", F.explode(steps).alias("_k")).select(
+        (F.col("_slot") - F.col("_k").cast("long") * F.lit(slide_ms)).alias("window_start_ms"),
         *keys,
         "_n",
     )

@@ -21,11 +21,13 @@ def duck(sql: str, base: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return float(f"{v:.9g}")
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
@@ -53,7 +55,7 @@ def _norm(v):
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NaT or (isinstance(x, float) and math.isnan(x))) else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
