@@ -18,9 +18,6 @@ DIGITS = r"^[0-9]+\z"
 INTEGER = r"^-?[0-9]+\z"
 DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-_EMPTY_ARRAY = F.array().cast("array<string>")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,7 +35,7 @@ def split_fields(c: Column | str, sep: str = ",") -> Column:
     c = _col(c)
     stripped = _strip_trailing(c, sep)
     return F.when(c.isNull(), F.lit(None).cast("array<string>")).when(
-        stripped == "", _EMPTY_ARRAY
+        stripped == "", F.array().cast("array<string>")
     ).otherwise(F.split(stripped, re.escape(sep), -1))
 
 
