@@ -23,6 +23,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _strip_trailing(c: Column, sep: str) -> Column:
+    if len(sep) == 1:
+        # Trimming one character needs no regular expression.
+        return F.call_function("rtrim", F.lit(sep), c)
     return F.regexp_replace(c, f"(?:{re.escape(sep)})+\\z", "")
 
 

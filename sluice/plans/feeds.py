@@ -84,42 +84,50 @@ def market_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 # --- vehicle telemetry: bus,msg_id,signal,value,vin,event_ms -------------
 
-def telemetry(spark: SparkSession, base: str) -> DataFrame:
-    """Every telemetry record (copies included) with parse results.
+# A reading is accepted when, after trailing empty fields are dropped, it has
+# at least six fields, field 4 is a decimal and field 6 only digits.  Field 6
+# being non-empty already implies six fields, so the whole rule is one anchored
+# pattern over the raw payload: a filter evaluates it once per record instead
+# of splitting the payload for every check.
+TELEMETRY_ACCEPTED = r"^[^,]*,[^,]*,[^,]*,-?[0-9]+(\.[0-9]+)?,[^,]*,[0-9]+(,[\s\S]*)?\z"
 
-    Columns: ``topic_part, msg_offset, broker_ts, payload, n_fields, reason``
-    and the typed fields.  ``reason`` is the first broken rule (``null``,
-    ``fields``, ``value``, ``time``) or null for an accepted reading.
-    """
+
+def telemetry_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Telemetry records (copies included) with an ``accepted`` flag."""
     raw = read_table(spark, base, "telemetry_feed").select(
         "topic_part", "msg_offset", "broker_ts", "payload"
     )
-    parts = split_fields(F.col("payload"))
-    value_text, ms_text = field(parts, 4), field(parts, 6)
-    reason = (
-        F.when(F.col("payload").isNull(), F.lit("null"))
-        .when(F.size(parts) < 6, F.lit("fields"))
-        .when(~is_decimal(value_text), F.lit("value"))
-        .when(~is_digits(ms_text), F.lit("time"))
-    )
-    return raw.select(
-        "topic_part",
-        "msg_offset",
-        "broker_ts",
-        "payload",
-        reason.alias("reason"),
+    return raw.withColumn("accepted", F.coalesce(F.col("payload").rlike(TELEMETRY_ACCEPTED), F.lit(False)))
+
+
+def telemetry_fields(df: DataFrame) -> DataFrame:
+    """Typed reading fields from ``payload``; the payload is split once."""
+    parts = F.split(F.col("payload"), ",", -1)
+    return df.select(
+        *[c for c in df.columns if c not in ("payload", "accepted")],
         field(parts, 1).alias("bus_name"),
         field(parts, 2).alias("msg_id"),
         field(parts, 3).alias("signal_name"),
         field(parts, 5).alias("vin"),
-        value_text.try_cast("double").alias("value"),
-        ms_text.try_cast("bigint").alias("event_ms"),
+        field(parts, 4).try_cast("double").alias("value"),
+        field(parts, 6).try_cast("bigint").alias("event_ms"),
+    )
+
+
+def telemetry_reject_reason(payload: F.Column) -> F.Column:
+    """First broken rule of a record: ``null``, ``fields``, ``value`` or ``time`` (null if none)."""
+    parts = split_fields(payload)
+    return (
+        F.when(payload.isNull(), F.lit("null"))
+        .when(F.size(parts) < 6, F.lit("fields"))
+        .when(~is_decimal(field(parts, 4)), F.lit("value"))
+        .when(~is_digits(field(parts, 6)), F.lit("time"))
     )
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
     """Accepted telemetry readings (copies still present)."""
-    return telemetry(spark, base).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+    return telemetry_fields(telemetry_raw(spark, base).where(F.col("accepted")))
 
 
 # --- JSON logins ---------------------------------------------------------

@@ -16,7 +16,7 @@ from sluice.operators.lateness import LATE, ON_TIME, tag_lateness
 from sluice.operators.ordering import keyed_position, order_buckets
 from sluice.operators.records import ARRIVAL, arrival_key, distinct_records
 from sluice.operators.sketches import approx_distinct, approx_quantiles
-from sluice.plans.feeds import readings, telemetry
+from sluice.plans.feeds import readings, telemetry_raw, telemetry_reject_reason
 from sluice.session import ensure_utc
 from sluice.sources import read_table
 
@@ -45,8 +45,8 @@ def telemetry_ingest(spark: SparkSession, base: str) -> DataFrame:
 def telemetry_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Records that cannot be read, each with the first rule it breaks."""
     ensure_utc(spark)
-    bad = telemetry(spark, base).where(F.col("reason").isNotNull()).select(
-        "topic_part", "msg_offset", "reason", "payload"
+    bad = telemetry_raw(spark, base).where(~F.col("accepted")).select(
+        "topic_part", "msg_offset", telemetry_reject_reason(F.col("payload")).alias("reason"), "payload"
     )
     return distinct_records(bad)
 
