@@ -58,6 +58,7 @@ def tag_lateness(
     grace_ms: int = 0,
     order_key: Column | None = None,
     rows_per_bucket: int | None = None,
+    prior_max: int | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``wm_before`` and ``status``
     (``on_time``, ``refire`` or ``late``) to every row.
@@ -65,11 +66,14 @@ def tag_lateness(
     ``order`` lists the columns giving arrival order (unique together);
     ``order_key`` is a numeric column that never decreases along that order
     (defaults to the first order column) and is used to cut order buckets.
+    ``prior_max`` is the largest event time of rows that arrived before
+    ``df`` (for example in earlier micro-batches).
     """
     bucket = _bucket(df, order, order_key, rows_per_bucket)
     out = running_max(df, event_ms, order, bucket, "_max_before", inclusive=False)
     start = floor_ms(F.col(event_ms), window_ms)
-    wm = F.greatest(F.lit(0).cast("long"), F.col("_max_before")) - F.lit(delay_ms)
+    floor = F.lit(max(0, prior_max or 0)).cast("long")
+    wm = F.greatest(floor, F.col("_max_before")) - F.lit(delay_ms)
     out = (
         out.withColumn("window_start_ms", start)
         .withColumn("window_end_ms", start + F.lit(window_ms))

@@ -35,7 +35,11 @@ def ticks(spark: SparkSession, base: str) -> DataFrame:
     Valid: at least two comma-separated fields and the second only digits.
     The key is the first field as sent; further fields are ignored.
     """
-    raw = read_table(spark, base, "tick_lines").select("seq", "payload")
+    return parse_ticks(read_table(spark, base, "tick_lines").select("seq", "payload"))
+
+
+def parse_ticks(raw: DataFrame) -> DataFrame:
+    """Valid ``seq, key, event_ms`` rows from ``seq, payload`` tick lines."""
     parts = F.split(F.col("payload"), ",", -1)
     ms_text = field(parts, 2)
     return raw.select(
@@ -97,6 +101,11 @@ def telemetry_raw(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "telemetry_feed").select(
         "topic_part", "msg_offset", "broker_ts", "payload"
     )
+    return flag_telemetry(raw)
+
+
+def flag_telemetry(raw: DataFrame) -> DataFrame:
+    """Add ``accepted`` to raw telemetry records."""
     return raw.withColumn("accepted", F.coalesce(F.col("payload").rlike(TELEMETRY_ACCEPTED), F.lit(False)))
 
 
@@ -142,6 +151,11 @@ def login_json(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "login_feed").select(
         "topic_part", "msg_offset", "broker_ts", "payload"
     )
+    return parse_login_json(raw)
+
+
+def parse_login_json(raw: DataFrame) -> DataFrame:
+    """JSON parse results for raw login records (see :func:`login_json`)."""
     parsed, valid, keys = json_object(F.col("payload"), LOGIN_FIELDS)
     n_known = F.size(F.array_distinct(F.array_intersect(keys, F.array(*[F.lit(k) for k in LOGIN_FIELDS]))))
     reason = (
@@ -201,6 +215,11 @@ def students(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "student_feed").select(
         "topic_part", "msg_offset", "broker_ts", "payload"
     )
+    return parse_students(raw)
+
+
+def parse_students(raw: DataFrame) -> DataFrame:
+    """JSON parse results and ``accepted`` for raw student records."""
     parsed, valid, _ = json_object(F.col("payload"), STUDENT_FIELDS)
     return raw.select(
         "topic_part",
