@@ -93,3 +93,24 @@ def _bucket(df, order, order_key, rows_per_bucket):
     key = order_key if order_key is not None else F.col(order[0])
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     return order_buckets(df, key, **kwargs)
+
+
+def bounded_watermark(df: DataFrame, ts: str, delay: str) -> DataFrame:
+    """Spark's native event-time watermark: largest ``ts`` seen minus ``delay``.
+
+    It advances once per micro-batch, so it is the approximate, state-bounding
+    counterpart of :func:`tag_lateness` for windowed stream aggregations.
+    """
+    return df.withWatermark(ts, delay)
+
+
+def ascending_watermark(df: DataFrame, text_col: str, pattern: str, out: str = "event_time") -> DataFrame:
+    """Parse an event time that is expected to ascend; the watermark trails it by 1 ms."""
+    return df.withColumn(out, F.to_timestamp(F.col(text_col), pattern)).withWatermark(out, "1 millisecond")
+
+
+def ingestion_time(df: DataFrame, clock: Column | None = None, out: str = "ingest_ts") -> DataFrame:
+    """Stamp rows with the processing clock (or a supplied arrival column) and
+    keep a watermark 1 ms behind it, the basis for processing-time windows."""
+    stamped = df.withColumn(out, clock if clock is not None else F.current_timestamp())
+    return stamped.withWatermark(out, "1 millisecond") if df.isStreaming else stamped

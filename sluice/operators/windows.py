@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import floor_ms
@@ -149,3 +149,34 @@ def count_window(
         )
         .where(F.col("n") == n)
     )
+
+
+def count_trigger(
+    df: DataFrame, keys: Sequence[str], event_ms: str, size_ms: int, every: int, seq: str
+) -> DataFrame:
+    """Fire each key's window on every ``every``-th row (by ``seq``) with the
+    cumulative count; the window end fires nothing.
+
+    Returns ``*keys, window_start_ms, fire_<seq>, n``.  The window partition is
+    bounded by the window length, so a hot key spreads over its windows.
+    """
+    rows = df.withColumn("window_start_ms", floor_ms(F.col(event_ms), size_ms))
+    w = Window.partitionBy(*keys, "window_start_ms").orderBy(seq)
+    return (
+        rows.withColumn("n", F.row_number().over(w).cast("long"))
+        .where(F.col("n") % every == 0)
+        .select(*keys, "window_start_ms", F.col(seq).alias("fire_" + seq), "n")
+    )
+
+
+def window_collect(df: DataFrame, time_ms: Column, size_ms: int, seq: str, cols: Sequence[str]) -> DataFrame:
+    """All rows of each tumbling window as one list in ``seq`` order, with its size.
+
+    A window's rows travel to one task, so use it only where windows are
+    known to be small; a count or a per-window write needs no list.
+    """
+    start = floor_ms(time_ms, size_ms)
+    return df.groupBy(start.alias("window_start_ms")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(seq), *[F.col(c) for c in cols]))).alias("rows"),
+        F.count(F.lit(1)).alias("n"),
+    )

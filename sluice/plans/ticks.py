@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions import floor_ms, format_utc_second
+from sluice.functions import format_utc_second
 from sluice.operators.lateness import LATE, ON_TIME, REFIRE, tag_lateness, watermark_trace
-from sluice.operators.windows import window_summary
+from sluice.operators.windows import count_trigger, window_summary
 from sluice.plans.feeds import ticks
 from sluice.session import ensure_utc
 
@@ -104,15 +104,7 @@ def message_rate(spark: SparkSession, base: str) -> DataFrame:
 def tick_count_trigger(spark: SparkSession, base: str) -> DataFrame:
     """Each key's 10 s window fired on every tenth row, with the cumulative count."""
     ensure_utc(spark)
-    rows = ticks(spark, base).withColumn(
-        "window_start_ms", floor_ms(F.col("event_ms"), TRIGGER_WINDOW_MS)
-    )
-    w = Window.partitionBy("key", "window_start_ms").orderBy("seq")
-    return (
-        rows.withColumn("n", F.row_number().over(w).cast("long"))
-        .where(F.col("n") % TRIGGER_EVERY == 0)
-        .select("key", "window_start_ms", F.col("seq").alias("fire_seq"), "n")
-    )
+    return count_trigger(ticks(spark, base), ["key"], "event_ms", TRIGGER_WINDOW_MS, TRIGGER_EVERY, "seq")
 
 
 # Reference SQL (DuckDB, tables as views under their names) -----------------
