@@ -59,9 +59,12 @@ def window_cogroup(
 
 
 def latest_per_key(df: DataFrame, key: str, seq: str, value_cols: Sequence[str]) -> DataFrame:
-    """One row per key: the values of its row with the highest ``seq``."""
-    best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(seq))
-    return df.groupBy(key).agg(best.alias("_v")).select(key, *[F.col("_v")[c].alias(c) for c in value_cols])
+    """One row per key: the values of its row with the highest ``seq`` (nulls kept).
+
+    One ``max_by`` per column over the same unique ``seq`` picks the same row;
+    with fixed-width values the aggregate is hash-based and combined per task.
+    """
+    return df.groupBy(key).agg(*[F.max_by(c, seq).alias(c) for c in value_cols])
 
 
 def lookup_join(

@@ -13,10 +13,17 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: replayed copies share ``(topic_part, msg_offset)``
     and are equal in every column, so any copy stands for the record.
 
-    Apply it after projecting to the needed columns, so that the shuffle on
-    the record id moves parsed fields rather than raw payloads.
+    ``df`` must keep both record-id columns; every other column is a function
+    of the record, so whole-row ``distinct`` collapses exactly the copies.
+    Unlike keeping the first value of each column per id, it plans as a hash
+    aggregate (no sort), combined in each task before the shuffle.  Apply it
+    after projecting to the needed columns, so that the shuffle moves parsed
+    fields rather than raw payloads.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return df.distinct()
 
 
 def arrival_key() -> Column:

@@ -54,10 +54,8 @@ def set_membership(probes: DataFrame, target: DataFrame) -> DataFrame:
 def current_scores(entries: DataFrame) -> DataFrame:
     """``set_key, member, score`` with the score of each member's latest row;
     members whose latest score is null are left out."""
-    latest = entries.groupBy("set_key", "member").agg(
-        F.max_by(F.struct("score"), F.col("seq")).alias("_s")
-    )
-    return latest.select("set_key", "member", F.col("_s.score").alias("score")).where(F.col("score").isNotNull())
+    latest = entries.groupBy("set_key", "member").agg(F.max_by("score", "seq").alias("score"))
+    return latest.where(F.col("score").isNotNull())
 
 
 def top_members(scored: DataFrame, k: int, descending: bool = True) -> DataFrame:

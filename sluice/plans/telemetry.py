@@ -145,10 +145,10 @@ def approx_signal_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def topic_dedup_replay(spark: SparkSession, base: str) -> DataFrame:
     """Each record once, with its copy count and 1-based position in its partition."""
     raw = read_table(spark, base, "telemetry_feed").select("topic_part", "msg_offset", "broker_ts", "payload")
-    records = raw.groupBy("topic_part", "msg_offset").agg(
-        F.first("broker_ts").alias("broker_ts"),
-        F.first("payload", ignorenulls=False).alias("payload"),
-        F.count(F.lit(1)).alias("copies"),
+    # Copies are equal in every column, so grouping by the whole record is
+    # grouping by its id, and only a count rides along (a hash aggregate).
+    records = raw.groupBy("topic_part", "msg_offset", "broker_ts", "payload").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     bucket = order_buckets(records, F.col("msg_offset"))
     return keyed_position(records, ["topic_part"], ["msg_offset"], bucket, "pos").select(
