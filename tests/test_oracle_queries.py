@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-PLAN_MODULES = ["ticks", "scores", "trades", "words", "telemetry", "logins", "students", "shop", "sets"]
+PLAN_MODULES = ["events", "ticks", "scores", "trades", "words", "telemetry", "logins", "students", "shop", "sets"]
 
 
 def _cases():
