@@ -15,6 +15,7 @@ from sluice.operators.lateness import LATE, ON_TIME, REFIRE, tag_lateness, water
 from sluice.operators.windows import count_trigger, window_summary
 from sluice.plans.feeds import ticks
 from sluice.session import ensure_utc
+from sluice.sources import read_table
 
 WINDOW_MS = 3_000
 DELAY_MS = 10_000
@@ -48,6 +49,12 @@ def out_of_order_outputs(spark: SparkSession, base: str) -> tuple[DataFrame, Dat
     return report, late
 
 
+def invalid_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that are not ``key,event_ms`` ticks, set aside unchanged."""
+    raw = read_table(spark, base, "tick_lines").select("seq", "payload")
+    return raw.join(ticks(spark, base).select("seq"), "seq", "left_anti")
+
+
 def tick_watermark_trace(spark: SparkSession, base: str) -> DataFrame:
     """Per valid row in arrival order: running max event time and the watermark after it."""
     ensure_utc(spark)

@@ -35,3 +35,11 @@ def topic_sink(df: DataFrame, servers: str, topic: str, checkpoint: str, key: st
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
     )
+
+
+def write_topic(df: DataFrame, servers: str, topic: str, key: str | None = None, value: str = "value") -> None:
+    """Write a batch of messages to a Kafka topic (at-least-once; keep keys stable)."""
+    cols = [F.col(value).cast("string").alias("value")]
+    if key:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()

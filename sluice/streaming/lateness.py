@@ -48,6 +48,7 @@ def tick_lateness_stream(
     lines), which is how a line feed or an ordered landing folder is read.
     """
     tagged = AppendStore(os.path.join(root, "tagged"))
+    invalid = AppendStore(os.path.join(root, "invalid_lines"))
     carried_path = os.path.join(root, "carried_max")
     carried = AppendStore(carried_path)
 
@@ -58,6 +59,7 @@ def tick_lateness_stream(
         try:
             out = tag_lateness(rows, "event_ms", ["seq"], window_ms, delay_ms, grace_ms, prior_max=prior)
             tagged.write_batch(out, batch_id)
+            invalid.write_batch(batch.join(rows.select("seq"), "seq", "left_anti"), batch_id)
             batch_max = rows.agg(F.max("event_ms")).first()[0]
             top = max(v for v in (prior, batch_max, 0) if v is not None)
             carried.write_batch(spark.createDataFrame([(top,)], "max_ms bigint"), batch_id)
