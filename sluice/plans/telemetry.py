@@ -30,11 +30,19 @@ READING_COLUMNS = [
 ]
 
 
-def accepted_readings(spark: SparkSession, base: str) -> DataFrame:
-    """One row per accepted record, typed, with ``lag_ms`` (broker time minus event time)."""
+def accepted_readings(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per accepted record with ``columns`` (default: the readings table),
+    plus ``lag_ms`` (broker time minus event time) when broker time is kept.
+
+    Only the requested columns and the record id take part in the dedup
+    shuffle, since ``distinct`` keeps every column it is given.
+    """
     ensure_utc(spark)
-    rows = readings(spark, base).select(*READING_COLUMNS)
-    return distinct_records(rows).withColumn("lag_ms", epoch_ms(F.col("broker_ts")) - F.col("event_ms"))
+    cols = list(dict.fromkeys(["topic_part", "msg_offset", *(columns or READING_COLUMNS)]))
+    rows = distinct_records(readings(spark, base).select(*cols))
+    if "broker_ts" in cols and "event_ms" in cols:
+        rows = rows.withColumn("lag_ms", epoch_ms(F.col("broker_ts")) - F.col("event_ms"))
+    return rows
 
 
 def telemetry_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -63,7 +71,7 @@ def telemetry_field_projection(spark: SparkSession, base: str) -> DataFrame:
 
 def telemetry_signal_minute_stats(spark: SparkSession, base: str) -> DataFrame:
     """Count, min, max and mean value per vehicle, signal and event-time minute."""
-    r = accepted_readings(spark, base)
+    r = accepted_readings(spark, base, ["vin", "signal_name", "event_ms", "value"])
     return r.groupBy("vin", "signal_name", floor_ms(F.col("event_ms"), MINUTE_MS).alias("minute_start_ms")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("value").alias("min_value"),
@@ -90,14 +98,15 @@ def telemetry_latest_state(spark: SparkSession, base: str) -> DataFrame:
 
 def telemetry_late_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings accepted by the queue more than a minute after their event time."""
-    return accepted_readings(spark, base).where(F.col("lag_ms") > LATE_AFTER_MS).select(
+    cols = ["vin", "signal_name", "event_ms", "broker_ts"]
+    return accepted_readings(spark, base, cols).where(F.col("lag_ms") > LATE_AFTER_MS).select(
         "topic_part", "msg_offset", "vin", "signal_name", "event_ms", "lag_ms"
     )
 
 
 def telemetry_vehicle_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle and UTC day: readings, distinct signals, first and last event time."""
-    r = accepted_readings(spark, base)
+    r = accepted_readings(spark, base, ["vin", "signal_name", "event_ms"])
     day = F.to_date(F.timestamp_millis(F.col("event_ms")))
     return r.groupBy("vin", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -110,7 +119,7 @@ def telemetry_vehicle_daily(spark: SparkSession, base: str) -> DataFrame:
 def telemetry_minute_counts_on_time(spark: SparkSession, base: str) -> DataFrame:
     """Readings per vehicle and event-time minute under a shared 10 s watermark in
     arrival order; late readings are counted apart and windows need an on-time one."""
-    r = accepted_readings(spark, base)
+    r = accepted_readings(spark, base, ["broker_ts", "vin", "event_ms"])
     tagged = tag_lateness(r, "event_ms", ARRIVAL, MINUTE_MS, DELAY_MS, order_key=arrival_key())
     return (
         tagged.groupBy("vin", F.col("window_start_ms").alias("minute_start_ms"))
@@ -133,7 +142,7 @@ def approx_distinct_vehicles_hourly(spark: SparkSession, base: str) -> DataFrame
 
 def approx_signal_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact count and approximate median and 95th percentile per signal and UTC day."""
-    r = accepted_readings(spark, base)
+    r = accepted_readings(spark, base, ["signal_name", "event_ms", "value"])
     day = F.to_date(F.timestamp_millis(F.col("event_ms")))
     return (
         r.groupBy("signal_name", day.alias("day"))
