@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 1 << 14
+MAX_BUCKETS = 1 << 17
 BUCKET = "_order_bucket"
 
 

@@ -13,6 +13,11 @@ from sluice.sources import read_table
 HOUR_MS = 3_600_000
 
 
+QUERIES = (
+    "event_window_summary",
+)
+
+
 def event_window_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, first and last event time per event type and hour."""
     ensure_utc(spark)

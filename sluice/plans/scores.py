@@ -14,6 +14,12 @@ WINDOW_MS = 5_000
 DELAY_MS = 10_000
 
 
+QUERIES = (
+    "class_window_max_score",
+    "class_top_score",
+)
+
+
 def class_window_max_score(spark: SparkSession, base: str) -> DataFrame:
     """Highest score and row count per class and 5 s window; every valid row counts."""
     ensure_utc(spark)

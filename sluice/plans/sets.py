@@ -19,6 +19,19 @@ SCORED_PREFIXES = ("board:", "rank:")
 TOP_K = 10
 
 
+QUERIES = (
+    "set_intersection",
+    "set_union",
+    "set_difference",
+    "set_cardinality",
+    "set_membership",
+    "scored_set_range",
+    "scored_set_rank_slice",
+    "scored_set_top_members",
+    "set_pairwise_overlap",
+)
+
+
 def _entries(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "set_entries").select("seq", "set_key", "member", "score")
 

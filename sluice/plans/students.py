@@ -15,6 +15,14 @@ ATTRIBUTES = ["name", "age", "sex"]
 SYNC_COLUMNS = ["sid", "name", "age", "sex", "topic_part", "msg_offset"]
 
 
+QUERIES = (
+    "student_sync",
+    "student_current_age_counts",
+    "student_cells",
+    "student_change_log",
+)
+
+
 def accepted_students(spark: SparkSession, base: str) -> DataFrame:
     """Accepted records (copies included): a valid JSON object with a sid."""
     ensure_utc(spark)

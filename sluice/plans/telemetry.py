@@ -30,6 +30,21 @@ READING_COLUMNS = [
 ]
 
 
+QUERIES = (
+    "telemetry_ingest",
+    "telemetry_rejects",
+    "telemetry_field_projection",
+    "telemetry_signal_minute_stats",
+    "telemetry_latest_state",
+    "telemetry_late_readings",
+    "telemetry_vehicle_daily",
+    "telemetry_minute_counts_on_time",
+    "approx_distinct_vehicles_hourly",
+    "approx_signal_quantiles",
+    "topic_dedup_replay",
+)
+
+
 def accepted_readings(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """One row per accepted record with ``columns`` (default: the readings table),
     plus ``lag_ms`` (broker time minus event time) when broker time is kept.

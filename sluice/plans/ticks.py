@@ -25,6 +25,18 @@ TRIGGER_WINDOW_MS = 10_000
 TRIGGER_EVERY = 10
 
 
+QUERIES = (
+    "tick_window_summary",
+    "out_of_order_report",
+    "tick_watermark_trace",
+    "tick_late_rows",
+    "tick_window_times",
+    "tick_window_refires",
+    "message_rate",
+    "tick_count_trigger",
+)
+
+
 def _tagged(spark: SparkSession, base: str, window_ms: int = WINDOW_MS, grace_ms: int = 0) -> DataFrame:
     ensure_utc(spark)
     return tag_lateness(ticks(spark, base), "event_ms", ["seq"], window_ms, DELAY_MS, grace_ms)

@@ -17,6 +17,16 @@ LEFT_ONLY = "Left Join Test"
 RIGHT_ONLY = "Right Join Test"
 
 
+QUERIES = (
+    "trade_snapshot_match",
+    "trades_without_snapshot",
+    "snapshots_without_trade",
+    "trade_snapshot_full_match",
+    "trade_snapshot_cogroup",
+    "trade_snapshot_spread_hourly",
+)
+
+
 def _sides(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     ensure_utc(spark)
     trades = with_window(market_lines(spark, base, "trade_lines"), "event_ms", WINDOW_MS).select(

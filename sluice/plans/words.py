@@ -20,6 +20,16 @@ HEAVY_SHARE = 0.001
 HEAVY_ERROR = 0.0001
 
 
+QUERIES = (
+    "word_tokens",
+    "word_tokens_nonempty",
+    "windowed_word_counts",
+    "sliding_word_counts",
+    "word_count_windows",
+    "approx_token_heavy_hitters",
+)
+
+
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, base, "word_lines").select("seq", "arrived_ts", "payload")
