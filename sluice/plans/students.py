@@ -9,7 +9,7 @@ from sluice.operators.cells import latest_cells
 from sluice.operators.ordering import keyed_position, keyed_previous, order_buckets
 from sluice.operators.records import ARRIVAL, arrival_key, arrival_struct
 from sluice.plans.feeds import students
-from sluice.session import ensure_utc
+from sluice.session import ensure_utc, materialize
 
 ATTRIBUTES = ["name", "age", "sex"]
 SYNC_COLUMNS = ["sid", "name", "age", "sex", "topic_part", "msg_offset"]
@@ -74,7 +74,7 @@ def student_change_log(spark: SparkSession, base: str) -> DataFrame:
     first = F.col("_prev").isNull()
     flags = [first | ~F.col(a).eqNullSafe(F.col("_prev")[a]) for a in ATTRIBUTES]
     changed = F.array_compact(F.array(*[F.when(f, F.lit(a)) for f, a in zip(flags, ATTRIBUTES)]))
-    emitted = prev.withColumn("changed", changed).where(F.size("changed") > 0)
+    emitted = materialize(prev.withColumn("changed", changed).where(F.size("changed") > 0))
     versioned = keyed_position(emitted, ["sid"], ARRIVAL, bucket, "version")
     return versioned.select(
         "sid", "topic_part", "msg_offset", F.col("version").cast("int").alias("version"), *ATTRIBUTES, "changed"

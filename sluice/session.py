@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -40,3 +40,20 @@ def shared_dir(spark: SparkSession, name: str) -> str:
         base = tempfile.mkdtemp(prefix="sluice-")
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, when the plan reads it several times.
+
+    The rows are written with ``checkpoint()`` to the session's checkpoint
+    folder (``spark.checkpoint.dir``), which on a cluster is shared storage, so
+    losing an executor afterwards does not recompute the upstream stages.
+    Without a checkpoint folder the frame is returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        ckpt = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not ckpt:
+            return df
+        sc.setCheckpointDir(ckpt)
+    return df.checkpoint(eager=True)
