@@ -25,6 +25,17 @@ from sluice.sinks.stores import AppendStore
 
 
 def _carried_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Largest event time of all batches before ``batch_id``.
+
+    Each batch stores the running maximum, so only the previous batch's row is
+    read; the full table is scanned only if that row is missing.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(os.path.join(path, f"batch_id={batch_id - 1}")).first()["max_ms"]
+    except AnalysisException:
+        pass
     try:
         prior = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
     except AnalysisException:

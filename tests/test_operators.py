@@ -102,3 +102,19 @@ def test_fan_out_and_snapshot_scan(spark, tmp_path):
     for store in (a, b):
         got = {r["field"]: r["value"] for r in snapshot_scan(spark, store, "h").collect()}
         assert got == {"x": "3", "y": "2"}
+
+
+def test_keyed_store_compaction_keeps_the_same_state(spark, tmp_path):
+    store = KeyedStore(str(tmp_path / "kv"), ["k"], ["t"], ["k", "t", "v"], tombstone_col="v")
+    batches = [
+        [("a", 1, "x"), ("b", 1, "y")],
+        [("a", 2, "z"), ("c", 5, "w")],
+        [("b", 3, None), ("a", 0, "old")],
+        [("d", 1, "q")],
+    ]
+    for i, rows in enumerate(batches):
+        store.upsert(spark.createDataFrame(rows, "k string, t long, v string"), i, compact_every=2)
+    got = {r["k"]: r["v"] for r in store.read(spark).collect()}
+    assert got == {"a": "z", "c": "w", "d": "q"}
+    store.compact(spark, 3)
+    assert {r["k"]: r["v"] for r in store.read(spark).collect()} == got
