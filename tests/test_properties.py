@@ -137,3 +137,19 @@ def test_on_time_minute_counts_cover_every_reading_of_kept_windows(spark, sf001)
     tagged = tag_lateness(readings, "event_ms", ["broker_ts", "topic_part", "msg_offset"], 60000, 10000,
                           order_key=F.unix_micros("broker_ts"))
     assert tagged.where(F.col("status").isin(ON_TIME, LATE)).count() == readings.count()
+
+
+def test_hot_key_is_spread_over_bounded_buckets(spark):
+    # Made-up rows: key "hot" holds a third of 30,000 rows in arrival order.
+    rows = spark.range(30000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("key"),
+    )
+    bucket = order_buckets(rows, F.col("seq"), rows_per_bucket=1000)
+    sizes = rows.groupBy("key", bucket.alias("b")).count()
+    hot = sizes.where("key = 'hot'")
+    assert hot.count() >= 25
+    assert hot.agg(F.max("count")).first()[0] <= 1000
+    got = keyed_position(rows, ["key"], ["seq"], bucket, "pos")
+    want = rows.withColumn("pos", F.row_number().over(Window.partitionBy("key").orderBy("seq")).cast("long"))
+    assert got.exceptAll(want.select(got.columns)).count() == 0
