@@ -153,3 +153,26 @@ def test_hot_key_is_spread_over_bounded_buckets(spark):
     got = keyed_position(rows, ["key"], ["seq"], bucket, "pos")
     want = rows.withColumn("pos", F.row_number().over(Window.partitionBy("key").orderBy("seq")).cast("long"))
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from sluice.plans import students
+
+    def run_all():
+        return [
+            ticks.out_of_order_report(spark, sf001),
+            words.word_count_windows(spark, sf001),
+            students.student_change_log(spark, sf001),
+            telemetry.telemetry_minute_counts_on_time(spark, sf001),
+        ]
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = [df.collect() for df in run_all()]
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        many = [df.collect() for df in run_all()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(few, many):
+        assert sorted(map(str, a)) == sorted(map(str, b))
