@@ -53,7 +53,11 @@ def parse_ticks(raw: DataFrame) -> DataFrame:
 
 def scores(spark: SparkSession, base: str) -> DataFrame:
     """Valid score lines as ``seq, event_time, event_ms, class_name, score``."""
-    raw = read_table(spark, base, "score_lines").select("seq", "payload")
+    return parse_scores(read_table(spark, base, "score_lines").select("seq", "payload"))
+
+
+def parse_scores(raw: DataFrame) -> DataFrame:
+    """Valid score rows from ``seq, payload`` lines (see :func:`scores`)."""
     parts = F.split(F.col("payload"), ",", -1)
     t, cls, sc = field(parts, 1), field(parts, 2), field(parts, 3)
     ts = parse_second_time(t)

@@ -12,6 +12,7 @@ the same files, so results do not depend on how the input was cut.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sluice.operators.lateness import LATE, ON_TIME, tag_lateness
-from sluice.operators.windows import window_summary
+from sluice.functions import format_utc_second
+from sluice.operators.windows import window_argmax, window_summary
 from sluice.plans.feeds import parse_ticks
 from sluice.sinks.stores import AppendStore
 
@@ -52,9 +54,12 @@ def tick_lateness_stream(
     grace_ms: int = 0,
     every: str | None = None,
     available_now: bool = False,
+    parse: Callable[[DataFrame], DataFrame] = parse_ticks,
 ) -> DataStreamWriter:
-    """Tag every valid tick of a ``seq, payload`` stream with its lateness status.
+    """Tag every valid line of a ``seq, payload`` stream with its lateness status.
 
+    ``parse`` turns raw lines into valid rows with ``seq`` and ``event_ms``
+    (ticks by default; :func:`sluice.plans.feeds.parse_scores` for scores).
     Micro-batches must arrive in ``seq`` order (a later batch holds later
     lines), which is how a line feed or an ordered landing folder is read.
     """
@@ -66,7 +71,7 @@ def tick_lateness_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = _carried_max(spark, carried_path, batch_id)
-        rows = parse_ticks(batch).persist()
+        rows = parse(batch).persist()
         try:
             out = tag_lateness(rows, "event_ms", ["seq"], window_ms, delay_ms, grace_ms, prior_max=prior)
             tagged.write_batch(out, batch_id)
@@ -88,3 +93,26 @@ def lateness_report(spark: SparkSession, root: str, window_ms: int = 3_000) -> t
     report = window_summary(rows.where(F.col("status") == ON_TIME), ["key"], "event_ms", window_ms)
     late = rows.where(F.col("status") == LATE).select("seq", "key", "event_ms", "wm_before")
     return report, late
+
+
+def tagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid row with its window, watermark and lateness status."""
+    return AppendStore(os.path.join(root, "tagged")).read(spark).drop("batch_id")
+
+
+def message_rate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """On-time messages per second with their ``time:... count:...`` text line,
+    from a lateness stream run with 1-second windows."""
+    per_second = tagged_rows(spark, root).where(F.col("status") == ON_TIME).groupBy("window_start_ms").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_second.withColumn(
+        "message",
+        F.concat(F.lit("time:"), format_utc_second(F.col("window_start_ms")), F.lit("  count:"), F.col("n").cast("string")),
+    )
+
+
+def top_scores(spark: SparkSession, root: str, window_ms: int = 5_000) -> DataFrame:
+    """Best on-time row per class and window, from a lateness stream over score lines."""
+    on_time = tagged_rows(spark, root).where(F.col("status") == ON_TIME)
+    return window_argmax(on_time, ["class_name"], "event_ms", window_ms, "score", "seq", ["event_time", "score", "seq"])
