@@ -243,7 +243,11 @@ def shop_lines(spark: SparkSession, base: str) -> DataFrame:
     Valid: exactly three fields (trailing empty fields dropped) and a third
     field of optional minus and digits.
     """
-    raw = read_table(spark, base, "shop_logs").select("file", "line_no", "payload")
+    return parse_shop_lines(read_table(spark, base, "shop_logs").select("file", "line_no", "payload"))
+
+
+def parse_shop_lines(raw: DataFrame) -> DataFrame:
+    """Parse results for ``file, line_no, payload`` shopping log lines (see :func:`shop_lines`)."""
     parts = split_fields(F.col("payload"))
     n = F.size(parts)
     minutes = field(parts, 3)
