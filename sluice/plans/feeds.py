@@ -78,7 +78,11 @@ def market_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
     Valid: at least three fields, a real time written exactly
     ``yyyy-MM-dd HH:mm:ss.SSS``, any code, and a decimal value.
     """
-    raw = read_table(spark, base, table).select("seq", "payload")
+    return parse_market_lines(read_table(spark, base, table).select("seq", "payload"))
+
+
+def parse_market_lines(raw: DataFrame) -> DataFrame:
+    """Valid ``seq, time_text, event_ms, code, value`` rows from ``seq, payload`` lines."""
     parts = F.split(F.col("payload"), ",", -1)
     t, code, v = field(parts, 1), field(parts, 2), field(parts, 3)
     return raw.select(
