@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import epoch_ms, field, floor_ms, split_fields
 from sluice.operators.lateness import LATE, ON_TIME, tag_lateness
-from sluice.operators.ordering import keyed_position, order_buckets
+from sluice.operators.ordering import keyed_position, keyed_previous, order_buckets
 from sluice.operators.records import ARRIVAL, arrival_key, distinct_records
 from sluice.operators.sketches import approx_distinct, approx_quantiles
 from sluice.plans.feeds import readings, telemetry_raw, telemetry_reject_reason
@@ -23,6 +23,7 @@ from sluice.sources import read_table
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 LATE_AFTER_MS = 60_000
+GAP_MS = 60_000
 DELAY_MS = 10_000
 
 READING_COLUMNS = [
@@ -42,6 +43,7 @@ QUERIES = (
     "approx_distinct_vehicles_hourly",
     "approx_signal_quantiles",
     "topic_dedup_replay",
+    "telemetry_signal_gaps",
 )
 
 
@@ -180,6 +182,24 @@ def topic_dedup_replay(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def telemetry_signal_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Readings whose event time is more than a minute after the previous reading
+    of the same vehicle and signal (in event-time order), with the gap.
+
+    The previous reading comes from :func:`keyed_previous` over event-time
+    buckets, so the hot vehicle's signals are spread across many tasks.
+    """
+    r = accepted_readings(spark, base, ["vin", "signal_name", "event_ms"])
+    order = ["event_ms", "topic_part", "msg_offset"]
+    bucket = order_buckets(r, F.col("event_ms"))
+    prev = keyed_previous(r, ["vin", "signal_name"], order, bucket, F.struct("event_ms"), "_prev")
+    return prev.select(
+        "vin", "signal_name", "topic_part", "msg_offset", "event_ms",
+        F.col("_prev.event_ms").alias("prev_event_ms"),
+        (F.col("event_ms") - F.col("_prev.event_ms")).alias("gap_ms"),
+    ).where(F.col("gap_ms") > GAP_MS)
+
+
 _FIELDS = """
 WITH raw AS (SELECT DISTINCT topic_part, msg_offset, broker_ts, payload FROM telemetry_feed),
 split AS (
@@ -254,3 +274,10 @@ SELECT topic_part, msg_offset, any_value(broker_ts) AS broker_ts, any_value(payl
        count(*) AS copies, row_number() OVER (PARTITION BY topic_part ORDER BY msg_offset) AS pos
 FROM telemetry_feed GROUP BY 1, 2
 """
+
+TELEMETRY_SIGNAL_GAPS_SQL = _FIELDS + """
+SELECT vin, signal_name, topic_part, msg_offset, event_ms, prev_event_ms, event_ms - prev_event_ms AS gap_ms FROM (
+  SELECT *, lag(event_ms) OVER (PARTITION BY vin, signal_name ORDER BY event_ms, topic_part, msg_offset) AS prev_event_ms
+  FROM readings)
+WHERE event_ms - prev_event_ms > 60000
+"""
