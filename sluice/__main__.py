@@ -16,6 +16,7 @@ from sluice.plans.catalog import queries
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the query, and return the exit status."""
     ap = argparse.ArgumentParser(prog="sluice", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("query", nargs="?")
     ap.add_argument("base_dir", nargs="?")

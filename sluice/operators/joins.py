@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def with_window(df: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
+    """Add ``window_start_ms``, the epoch-aligned window holding ``event_ms``."""
     return df.withColumn("window_start_ms", floor_ms(F.col(event_ms), size_ms))
 
 

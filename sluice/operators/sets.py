@@ -22,14 +22,17 @@ def members(entries: DataFrame, set_key: str) -> DataFrame:
 
 
 def set_intersect(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Members in both sets."""
     return a.select("member").intersect(b.select("member"))
 
 
 def set_union(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct members in either set."""
     return a.select("member").union(b.select("member")).distinct()
 
 
 def set_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Members of ``a`` that are not in ``b``."""
     return a.select("member").subtract(b.select("member"))
 
 

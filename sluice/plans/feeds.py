@@ -269,4 +269,5 @@ def parse_shop_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_shop_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Shopping log lines that pass validation, with typed fields."""
     return shop_lines(spark, base).where(F.col("reason").isNull() & F.col("minutes").isNotNull())

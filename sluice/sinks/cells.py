@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 
 def write_per_partition(df: DataFrame, client_factory: Callable[[], Any], batch_size: int = 100) -> None:
+    """Send every row of ``df`` through one client per partition, in batches."""
+
     def send(rows) -> None:
         client = client_factory()
         try:

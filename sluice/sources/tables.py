@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``."""
     return os.path.join(base, f"{name}.parquet")
 
 

@@ -56,4 +56,5 @@ def trade_match_stream(
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All trade and snapshot pairs written so far."""
     return AppendStore(os.path.join(root, "trade_pairs")).read(spark).drop("batch_id")
