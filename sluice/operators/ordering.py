@@ -117,17 +117,24 @@ def keyed_previous(
     bucket: Column,
     value: Column,
     out: str,
+    monotone: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same key in ``order``
     (null for a key's first row).
 
-    ``value`` should be a non-null struct so that "no previous row" stays
-    distinguishable.  Inside a bucket this is ``lag``; the first row of a bucket
-    takes the last value of the key's nearest earlier non-empty bucket.
+    ``value`` should be non-null (a struct, say) so that "no previous row"
+    stays distinguishable.  Inside a bucket this is ``lag``; the first row of a
+    bucket takes the last value of the key's nearest earlier non-empty bucket.
+    With ``monotone`` (``value`` never decreases along ``order``, e.g. the
+    leading order column) that last value is the bucket's maximum, a hash
+    aggregate rather than a sort-based ``max_by``.
     """
     b = df.withColumn(BUCKET, bucket).withColumn("_v", value)
-    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    last_in_bucket = b.groupBy(*keys, BUCKET).agg(F.max_by("_v", order_struct).alias("_last"))
+    if monotone:
+        last = F.max("_v")
+    else:
+        last = F.max_by("_v", F.struct(*[F.col(o) if isinstance(o, str) else o for o in order]))
+    last_in_bucket = b.groupBy(*keys, BUCKET).agg(last.alias("_last"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     carried = last_in_bucket.select(
         *keys, BUCKET, F.lag("_last").over(by_bucket).alias("_carried")

@@ -192,11 +192,10 @@ def telemetry_signal_gaps(spark: SparkSession, base: str) -> DataFrame:
     r = accepted_readings(spark, base, ["vin", "signal_name", "event_ms"])
     order = ["event_ms", "topic_part", "msg_offset"]
     bucket = order_buckets(r, F.col("event_ms"))
-    prev = keyed_previous(r, ["vin", "signal_name"], order, bucket, F.struct("event_ms"), "_prev")
+    prev = keyed_previous(r, ["vin", "signal_name"], order, bucket, F.col("event_ms"), "prev_event_ms", monotone=True)
     return prev.select(
-        "vin", "signal_name", "topic_part", "msg_offset", "event_ms",
-        F.col("_prev.event_ms").alias("prev_event_ms"),
-        (F.col("event_ms") - F.col("_prev.event_ms")).alias("gap_ms"),
+        "vin", "signal_name", "topic_part", "msg_offset", "event_ms", "prev_event_ms",
+        (F.col("event_ms") - F.col("prev_event_ms")).alias("gap_ms"),
     ).where(F.col("gap_ms") > GAP_MS)
 
 

@@ -176,3 +176,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for a, b in zip(few, many):
         assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_monotone_previous_matches_lag(spark, sf001):
+    r = telemetry.accepted_readings(spark, sf001, ["vin", "signal_name", "event_ms"])
+    order = ["event_ms", "topic_part", "msg_offset"]
+    bucket = order_buckets(r, F.col("event_ms"), rows_per_bucket=500)
+    got = keyed_previous(r, ["vin", "signal_name"], order, bucket, F.col("event_ms"), "prev", monotone=True)
+    w = Window.partitionBy("vin", "signal_name").orderBy(*order)
+    want = r.withColumn("prev", F.lag("event_ms").over(w))
+    assert got.exceptAll(want.select(got.columns)).count() == 0
