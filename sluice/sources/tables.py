@@ -1,4 +1,8 @@
-"""Landed feed tables: one Parquet dataset per table under a base folder."""
+"""Landed feed tables: one Parquet dataset per table under a base folder.
+
+Known tables are read with a declared schema, so a file whose columns drift
+from the expected types fails at read time instead of changing results.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TOPIC = "topic_part INT, msg_offset BIGINT, broker_ts TIMESTAMP, payload STRING"
+_LINES = "seq BIGINT, payload STRING"
+
+# Declared layouts of the landed feeds.
+SCHEMAS = {
+    "telemetry_feed": _TOPIC,
+    "login_feed": "topic_part INT, msg_offset BIGINT, broker_ts TIMESTAMP, msg_key STRING, payload STRING",
+    "login_lines": _TOPIC,
+    "student_feed": _TOPIC,
+    "tick_lines": _LINES,
+    "trade_lines": _LINES,
+    "snapshot_lines": _LINES,
+    "score_lines": _LINES,
+    "word_lines": "seq BIGINT, arrived_ts TIMESTAMP, payload STRING",
+    "shop_logs": "file STRING, line_no BIGINT, payload STRING",
+    "user_ages": "seq BIGINT, name STRING, age INT",
+    "set_entries": "seq BIGINT, set_key STRING, member STRING, score DOUBLE",
+    "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
+}
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``."""
@@ -13,9 +37,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base``.
+    """Read table ``name`` from ``base`` with its declared schema (when known).
 
     Projections and filters applied later are pushed into the Parquet scan
     by Catalyst, so callers should select only the columns they use.
     """
-    return spark.read.parquet(table_path(base, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
