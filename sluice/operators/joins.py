@@ -79,6 +79,8 @@ def lookup_join(
     The dimension is broadcast only after its row count is checked against
     ``max_broadcast_rows``; a larger dimension takes a shuffled join.
     """
-    n = dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
+    # Counting stops after one row past the bound, so a large dimension is
+    # not scanned in full just to learn that it is large.
+    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    side = F.broadcast(dim) if small else dim
     return df.join(side, key, "left")

@@ -95,9 +95,8 @@ def pairwise_overlap(entries: DataFrame, max_sets: int = MAX_SETS_FOR_PAIRS) ->
     """
     distinct = entries.select("set_key", "member").distinct()
     sizes = distinct.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"))
-    n_sets = sizes.count()
-    if n_sets > max_sets:
-        raise ValueError(f"{n_sets} sets give too many pairs to list")
+    if sizes.limit(max_sets + 1).count() > max_sets:
+        raise ValueError(f"more than {max_sets} sets give too many pairs to list")
     a = distinct.select(F.col("set_key").alias("set_a"), "member")
     b = distinct.select(F.col("set_key").alias("set_b"), "member")
     common = (

@@ -118,3 +118,15 @@ def test_keyed_store_compaction_keeps_the_same_state(spark, tmp_path):
     assert got == {"a": "z", "c": "w", "d": "q"}
     store.compact(spark, 3)
     assert {r["k"]: r["v"] for r in store.read(spark).collect()} == got
+
+
+def test_lookup_join_broadcasts_only_small_dimensions(spark):
+    from sluice.operators.joins import lookup_join
+
+    facts = spark.createDataFrame([("a", 1), ("b", 2), ("z", 3)], "k string, v int")
+    dim = spark.createDataFrame([("a", 10), ("b", 20)], "k string, d int")
+    small = lookup_join(facts, dim, "k", max_broadcast_rows=5)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    big = lookup_join(facts, dim, "k", max_broadcast_rows=1)
+    assert sorted(tuple(r) for r in big.collect()) == [("a", 1, 10), ("b", 2, 20), ("z", 3, None)]
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in big.collect())
