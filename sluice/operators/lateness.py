@@ -37,10 +37,11 @@ def watermark_trace(
     delay_ms: int,
     order_key: Column | None = None,
     rows_per_bucket: int | None = None,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``max_ms`` (running max including this row, at least 0) and
     ``watermark_ms`` (``max_ms - delay_ms``)."""
-    bucket = _bucket(df, order, order_key, rows_per_bucket)
+    bucket = _bucket(stats_from if stats_from is not None else df, order, order_key, rows_per_bucket)
     out = running_max(df, event_ms, order, bucket, "_max_incl", inclusive=True)
     return (
         out.withColumn("max_ms", F.greatest(F.lit(0).cast("long"), F.col("_max_incl")))
@@ -59,6 +60,7 @@ def tag_lateness(
     order_key: Column | None = None,
     rows_per_bucket: int | None = None,
     prior_max: int | None = None,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``wm_before`` and ``status``
     (``on_time``, ``refire`` or ``late``) to every row.
@@ -67,9 +69,11 @@ def tag_lateness(
     ``order_key`` is a numeric column that never decreases along that order
     (defaults to the first order column) and is used to cut order buckets.
     ``prior_max`` is the largest event time of rows that arrived before
-    ``df`` (for example in earlier micro-batches).
+    ``df`` (for example in earlier micro-batches).  ``stats_from`` is a
+    cheaper frame holding the same order key (say, the raw table's key
+    column) used only to size the order buckets.
     """
-    bucket = _bucket(df, order, order_key, rows_per_bucket)
+    bucket = _bucket(stats_from if stats_from is not None else df, order, order_key, rows_per_bucket)
     out = running_max(df, event_ms, order, bucket, "_max_before", inclusive=False)
     start = floor_ms(F.col(event_ms), window_ms)
     floor = F.lit(max(0, prior_max or 0)).cast("long")

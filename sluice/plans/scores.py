@@ -9,6 +9,7 @@ from sluice.operators.lateness import ON_TIME, tag_lateness
 from sluice.operators.windows import window_argmax, window_max
 from sluice.plans.feeds import scores
 from sluice.session import ensure_utc
+from sluice.sources import read_table
 
 WINDOW_MS = 5_000
 DELAY_MS = 10_000
@@ -31,7 +32,8 @@ def class_window_max_score(spark: SparkSession, base: str) -> DataFrame:
 def class_top_score(spark: SparkSession, base: str) -> DataFrame:
     """Best-scoring on-time row per class and 5 s window; ties go to the earliest arrival."""
     ensure_utc(spark)
-    tagged = tag_lateness(scores(spark, base), "event_ms", ["seq"], WINDOW_MS, DELAY_MS)
+    seqs = read_table(spark, base, "score_lines").select("seq")
+    tagged = tag_lateness(scores(spark, base), "event_ms", ["seq"], WINDOW_MS, DELAY_MS, stats_from=seqs)
     on_time = tagged.where(F.col("status") == ON_TIME)
     return window_argmax(
         on_time, ["class_name"], "event_ms", WINDOW_MS, "score", "seq", ["event_time", "score", "seq"]

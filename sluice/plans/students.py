@@ -10,6 +10,7 @@ from sluice.operators.ordering import keyed_position, keyed_previous, order_buck
 from sluice.operators.records import ARRIVAL, arrival_key, arrival_struct
 from sluice.plans.feeds import students
 from sluice.session import ensure_utc, materialize
+from sluice.sources import read_table
 
 ATTRIBUTES = ["name", "age", "sex"]
 SYNC_COLUMNS = ["sid", "name", "age", "sex", "topic_part", "msg_offset"]
@@ -69,7 +70,7 @@ def student_change_log(spark: SparkSession, base: str) -> DataFrame:
     predecessor and is never emitted.
     """
     recs = accepted_students(spark, base)
-    bucket = order_buckets(recs, arrival_key())
+    bucket = order_buckets(read_table(spark, base, "student_feed").select("broker_ts"), arrival_key())
     prev = keyed_previous(recs, ["sid"], ARRIVAL, bucket, F.struct(*ATTRIBUTES), "_prev")
     first = F.col("_prev").isNull()
     flags = [first | ~F.col(a).eqNullSafe(F.col("_prev")[a]) for a in ATTRIBUTES]

@@ -137,7 +137,8 @@ def telemetry_minute_counts_on_time(spark: SparkSession, base: str) -> DataFrame
     """Readings per vehicle and event-time minute under a shared 10 s watermark in
     arrival order; late readings are counted apart and windows need an on-time one."""
     r = accepted_readings(spark, base, ["broker_ts", "vin", "event_ms"])
-    tagged = tag_lateness(r, "event_ms", ARRIVAL, MINUTE_MS, DELAY_MS, order_key=arrival_key())
+    arrivals = read_table(spark, base, "telemetry_feed").select("broker_ts")
+    tagged = tag_lateness(r, "event_ms", ARRIVAL, MINUTE_MS, DELAY_MS, order_key=arrival_key(), stats_from=arrivals)
     return (
         tagged.groupBy("vin", F.col("window_start_ms").alias("minute_start_ms"))
         .agg(
@@ -176,7 +177,7 @@ def topic_dedup_replay(spark: SparkSession, base: str) -> DataFrame:
     records = raw.groupBy("topic_part", "msg_offset", "broker_ts", "payload").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    bucket = order_buckets(records, F.col("msg_offset"))
+    bucket = order_buckets(read_table(spark, base, "telemetry_feed").select("msg_offset"), F.col("msg_offset"))
     return keyed_position(records, ["topic_part"], ["msg_offset"], bucket, "pos").select(
         "topic_part", "msg_offset", "broker_ts", "payload", "copies", "pos"
     )

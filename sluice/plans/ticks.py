@@ -37,9 +37,16 @@ QUERIES = (
 )
 
 
+def _seq_range(spark: SparkSession, base: str) -> DataFrame:
+    # Bucket sizing needs only the arrival key, read from its own column.
+    return read_table(spark, base, "tick_lines").select("seq")
+
+
 def _tagged(spark: SparkSession, base: str, window_ms: int = WINDOW_MS, grace_ms: int = 0) -> DataFrame:
     ensure_utc(spark)
-    return tag_lateness(ticks(spark, base), "event_ms", ["seq"], window_ms, DELAY_MS, grace_ms)
+    return tag_lateness(
+        ticks(spark, base), "event_ms", ["seq"], window_ms, DELAY_MS, grace_ms, stats_from=_seq_range(spark, base)
+    )
 
 
 def tick_window_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -70,7 +77,7 @@ def invalid_ticks(spark: SparkSession, base: str) -> DataFrame:
 def tick_watermark_trace(spark: SparkSession, base: str) -> DataFrame:
     """Per valid row in arrival order: running max event time and the watermark after it."""
     ensure_utc(spark)
-    return watermark_trace(ticks(spark, base), "event_ms", ["seq"], DELAY_MS).select(
+    return watermark_trace(ticks(spark, base), "event_ms", ["seq"], DELAY_MS, stats_from=_seq_range(spark, base)).select(
         "seq", "key", "event_ms", "max_ms", "watermark_ms"
     )
 

@@ -76,7 +76,7 @@ def sliding_word_counts(spark: SparkSession, base: str) -> DataFrame:
 def word_count_windows(spark: SparkSession, base: str) -> DataFrame:
     """One row per complete run of three occurrences of a word, in arrival order."""
     toks = tokenize(_lines(spark, base).drop("arrived_ts"), keep_empty=False).withColumnRenamed("token", "word")
-    bucket = order_buckets(toks, F.col("seq"))
+    bucket = order_buckets(_lines(spark, base).select("seq"), F.col("seq"))
     out = count_window(toks, ["word"], GROUP_OF, ["seq", "pos"], bucket)
     return out.select("word", "group_no", "n", "first_seq", "last_seq")
 
