@@ -133,7 +133,7 @@ def tick_count_trigger(spark: SparkSession, base: str) -> DataFrame:
     return count_trigger(ticks(spark, base), ["key"], "event_ms", TRIGGER_WINDOW_MS, TRIGGER_EVERY, "seq")
 
 
-# Reference SQL (DuckDB, tables as views under their names) -----------------
+# DuckDB SQL stating each result (tables as views under their names) ---------
 
 _VALID_TICKS = """
 WITH parts AS (SELECT seq, string_split(payload, ',') AS f FROM tick_lines),

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code must match it exactly,
+"""Every query with DuckDB SQL beside its code must match that SQL exactly,
 on the sf0.01 tables and on the small tables full of odd rows."""
 
 import importlib
@@ -22,11 +22,11 @@ CASES = list(_cases())
 
 
 @pytest.mark.parametrize("mod,query,sql", CASES)
-def test_matches_reference_sql(spark, sf001, mod, query, sql):
+def test_matches_its_sql(spark, sf001, mod, query, sql):
     n = assert_same(getattr(mod, query)(spark, sf001), sql, sf001)
     assert n > 0
 
 
 @pytest.mark.parametrize("mod,query,sql", CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, mod, query, sql):
+def test_matches_its_sql_on_odd_rows(spark, odd, mod, query, sql):
     assert_same(getattr(mod, query)(spark, odd), sql, odd)
