@@ -36,6 +36,7 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
