@@ -130,3 +130,33 @@ def test_lookup_join_broadcasts_only_small_dimensions(spark):
     big = lookup_join(facts, dim, "k", max_broadcast_rows=1)
     assert sorted(tuple(r) for r in big.collect()) == [("a", 1, 10), ("b", 2, 20), ("z", 3, None)]
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in big.collect())
+
+
+def test_validation_can_fail_the_job(spark, tmp_path):
+    import pytest
+
+    from sluice.plans import shop
+    from tests.tables import make_tables
+
+    base = make_tables(spark, str(tmp_path), shop_logs=[("f", 1, "u1,female,3"), ("f", 2, "u2,female")])
+    with pytest.raises(shop.InvalidLinesError, match="f:2: fields"):
+        shop.checked_lines(spark, base, on_error="fail")
+    valid, rejected = shop.checked_lines(spark, base, on_error="quarantine")
+    assert valid.count() == 1 and rejected.count() == 1
+
+
+def test_watermark_helpers_on_streams(spark, tmp_path):
+    from sluice.operators.lateness import ascending_watermark, bounded_watermark, ingestion_time
+
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([("2024-01-01 00:00:01.000,A,1",)], "value string").write.text(path)
+    stream = spark.readStream.text(path)
+    parsed = stream.select(F.split("value", ",")[0].alias("t"))
+    asc = ascending_watermark(parsed, "t", "yyyy-MM-dd HH:mm:ss.SSS")
+    assert "EventTimeWatermark" in asc._jdf.queryExecution().logical().toString()
+    stamped = ingestion_time(stream)
+    assert "EventTimeWatermark" in stamped._jdf.queryExecution().logical().toString()
+    bounded = bounded_watermark(asc, "event_time", "10 seconds")
+    assert bounded.isStreaming
+    batch = ingestion_time(spark.createDataFrame([("x",)], "value string"))
+    assert batch.columns == ["value", "ingest_ts"] and batch.count() == 1
