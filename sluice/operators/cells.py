@@ -52,7 +52,11 @@ def latest_cells(
     )
 
 
-def archive_cells(records: DataFrame, family: str = "ke", qualifier: str = "test") -> DataFrame:
+# Column family and qualifier of archived raw messages.
+ARCHIVE_FAMILY, ARCHIVE_QUALIFIER = "ke", "test"
+
+
+def archive_cells(records: DataFrame, family: str = ARCHIVE_FAMILY, qualifier: str = ARCHIVE_QUALIFIER) -> DataFrame:
     """One cell per raw message, keyed ``<broker epoch ms>_<partition>_<offset>``.
 
     Adding partition and offset to the arrival millisecond keeps messages of

@@ -11,6 +11,7 @@ from sluice.plans.feeds import scores
 from sluice.session import ensure_utc
 from sluice.sources import read_table
 
+# Score windows and out-of-order allowance, in milliseconds.
 WINDOW_MS = 5_000
 DELAY_MS = 10_000
 

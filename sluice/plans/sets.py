@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.operators import sets as S
 from sluice.sources import read_table
 
+# Sets and parameters the set queries run with by default.
 SET_A = "grp:vip"
 SET_B = "grp:active"
 PROBE_SET = "tag:mobile"

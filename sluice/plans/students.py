@@ -12,6 +12,7 @@ from sluice.plans.feeds import students
 from sluice.session import ensure_utc, materialize
 from sluice.sources import read_table
 
+# Student attributes kept as cells, and the relational table's columns.
 ATTRIBUTES = ["name", "age", "sex"]
 SYNC_COLUMNS = ["sid", "name", "age", "sex", "topic_part", "msg_offset"]
 

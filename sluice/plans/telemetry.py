@@ -20,6 +20,7 @@ from sluice.plans.feeds import readings, telemetry_raw, telemetry_reject_reason
 from sluice.session import ensure_utc
 from sluice.sources import read_table
 
+# Bucket sizes, late-arrival and gap thresholds, and watermark delay, in milliseconds.
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 LATE_AFTER_MS = 60_000

@@ -17,6 +17,7 @@ from sluice.plans.feeds import ticks
 from sluice.session import ensure_utc
 from sluice.sources import read_table
 
+# Window sizes, out-of-order allowance and grace, in milliseconds; every tenth row fires.
 WINDOW_MS = 3_000
 DELAY_MS = 10_000
 GRACE_MS = 2_000

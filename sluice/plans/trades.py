@@ -10,8 +10,10 @@ from sluice.operators.joins import window_cogroup, window_join, with_window
 from sluice.plans.feeds import market_lines
 from sluice.session import ensure_utc
 
+# Pairing window and report hour, in milliseconds.
 WINDOW_MS = 3_000
 HOUR_MS = 3_600_000
+# Labels that downstream readers expect in join_kind, one per kind of row.
 INNER = "Inner Join Test"
 LEFT_ONLY = "Left Join Test"
 RIGHT_ONLY = "Right Join Test"

@@ -12,6 +12,7 @@ from sluice.operators.windows import count_window, sliding_count, tumbling_count
 from sluice.session import ensure_utc
 from sluice.sources import read_table
 
+# Window sizes (ms), count-window length, and heavy-hitter share and error.
 TUMBLE_MS = 10_000
 SLIDE_SIZE_MS = 5_000
 SLIDE_MS = 1_000
