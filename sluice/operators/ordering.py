@@ -29,12 +29,17 @@ def order_buckets(
     key: Column,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    bucket_key: Column | None = None,
 ) -> Column:
-    """A bucket number that never decreases along the numeric ordering ``key``.
-
-    One aggregate pass reads the key's range and the row count; the range is
-    then cut into at most ``max_buckets`` equal-width pieces sized for about
-    ``rows_per_bucket`` rows each.  Equal keys always share a bucket.
+    """A bucket number in ``[0, max_buckets)`` that never decreases along the
+    numeric ordering key.
+
+    One aggregate pass over ``df`` reads ``key``'s range and the row count; the
+    range is cut into at most ``max_buckets`` equal-width pieces sized for
+    about ``rows_per_bucket`` rows each.  The returned expression buckets
+    ``bucket_key`` (default ``key``); values outside the measured range go to
+    the first or last bucket, so the bucket count stays bounded even when the
+    range comes from a cheaper proxy column.  Equal keys always share a bucket.
     """
     st = df.agg(
         F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")
@@ -44,8 +49,9 @@ def order_buckets(
     lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
     buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    rel = key.cast("long") - F.lit(lo)
-    return ((rel - F.pmod(rel, F.lit(width))) / F.lit(width)).cast("long")
+    rel = (key if bucket_key is None else bucket_key).cast("long") - F.lit(lo)
+    raw = ((rel - F.pmod(rel, F.lit(width))) / F.lit(width)).cast("long")
+    return F.least(F.greatest(raw, F.lit(0).cast("long")), F.lit(buckets - 1).cast("long"))
 
 
 def running_max(
@@ -60,7 +66,7 @@ def running_max(
     (and this row too when ``inclusive``); null when there is none.
 
     ``bucket`` must come from :func:`order_buckets` on the same order.  The
-    per-bucket prefix table has at most ``MAX_BUCKETS + 1`` rows, so it is
+    per-bucket prefix table has at most ``MAX_BUCKETS`` rows, so it is
     broadcast with a proven size bound.
     """
     b = df.withColumn(BUCKET, bucket)

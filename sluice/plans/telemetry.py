@@ -193,7 +193,10 @@ def telemetry_signal_gaps(spark: SparkSession, base: str) -> DataFrame:
     """
     r = accepted_readings(spark, base, ["vin", "signal_name", "event_ms"])
     order = ["event_ms", "topic_part", "msg_offset"]
-    bucket = order_buckets(r, F.col("event_ms"))
+    # Broker times span about the same range as event times and are read from
+    # their own column; outliers fall into the edge buckets.
+    arrivals = read_table(spark, base, "telemetry_feed").select(F.unix_millis("broker_ts").alias("ms"))
+    bucket = order_buckets(arrivals, F.col("ms"), bucket_key=F.col("event_ms"))
     prev = keyed_previous(r, ["vin", "signal_name"], order, bucket, F.col("event_ms"), "prev_event_ms", monotone=True)
     return prev.select(
         "vin", "signal_name", "topic_part", "msg_offset", "event_ms", "prev_event_ms",

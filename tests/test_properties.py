@@ -186,3 +186,11 @@ def test_monotone_previous_matches_lag(spark, sf001):
     w = Window.partitionBy("vin", "signal_name").orderBy(*order)
     want = r.withColumn("prev", F.lag("event_ms").over(w))
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_order_buckets_stay_in_range_for_outliers(spark):
+    sized = spark.range(1000, 2000).select(F.col("id").alias("k"))
+    rows = spark.createDataFrame([(0,), (1500,), (10**15,), (-5,)], "v long")
+    b = order_buckets(sized, F.col("k"), rows_per_bucket=100, bucket_key=F.col("v"))
+    got = [r[0] for r in rows.select(b).collect()]
+    assert got == [0, 5, 9, 0]
