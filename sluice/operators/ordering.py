@@ -90,16 +90,18 @@ def keyed_position(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    bucket: Column,
+    bucket: Column | str,
     out: str,
 ) -> DataFrame:
     """Add ``out`` = 1-based position of each row among rows of its key, in ``order``.
 
     A hot key is spread over its order buckets: bucket counts are prefix-summed
     per key (at most one row per key and bucket) and joined back, then a
-    row number inside each (key, bucket) finishes the position.
+    row number inside each (key, bucket) finishes the position.  ``bucket``
+    may also name a bucket column ``df`` already has (for example after
+    partitioning by key and bucket, which the join and window then reuse).
     """
-    b = df.withColumn(BUCKET, bucket)
+    b = df.withColumnRenamed(bucket, BUCKET) if isinstance(bucket, str) else df.withColumn(BUCKET, bucket)
     before_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -173,13 +173,15 @@ def approx_signal_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def topic_dedup_replay(spark: SparkSession, base: str) -> DataFrame:
     """Each record once, with its copy count and 1-based position in its partition."""
     raw = read_table(spark, base, "telemetry_feed").select("topic_part", "msg_offset", "broker_ts", "payload")
-    # Copies are equal in every column, so grouping by the whole record is
-    # grouping by its id, and only a count rides along (a hash aggregate).
-    records = raw.groupBy("topic_part", "msg_offset", "broker_ts", "payload").agg(
+    bucket = order_buckets(read_table(spark, base, "telemetry_feed").select("msg_offset"), F.col("msg_offset"))
+    # One shuffle by (partition, offset bucket) serves the copy count, the
+    # bucket offsets join and the position window.  Copies are equal in every
+    # column, so grouping by the whole record is grouping by its id.
+    placed = raw.withColumn("_b", bucket).repartition("topic_part", "_b")
+    records = placed.groupBy("topic_part", "_b", "msg_offset", "broker_ts", "payload").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    bucket = order_buckets(read_table(spark, base, "telemetry_feed").select("msg_offset"), F.col("msg_offset"))
-    return keyed_position(records, ["topic_part"], ["msg_offset"], bucket, "pos").select(
+    return keyed_position(records, ["topic_part"], ["msg_offset"], "_b", "pos").select(
         "topic_part", "msg_offset", "broker_ts", "payload", "copies", "pos"
     )
 
