@@ -61,6 +61,7 @@ def tag_lateness(
     rows_per_bucket: int | None = None,
     prior_max: int | None = None,
     stats_from: DataFrame | None = None,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``wm_before`` and ``status``
     (``on_time``, ``refire`` or ``late``) to every row.
@@ -71,9 +72,14 @@ def tag_lateness(
     ``prior_max`` is the largest event time of rows that arrived before
     ``df`` (for example in earlier micro-batches).  ``stats_from`` is a
     cheaper frame holding the same order key (say, the raw table's key
-    column) used only to size the order buckets.
+    column) used only to size the order buckets.  ``bucket_col`` names an
+    order-bucket column ``df`` already carries (from :func:`order_buckets`),
+    in which case no buckets are sized here and the column is consumed.
     """
-    bucket = _bucket(stats_from if stats_from is not None else df, order, order_key, rows_per_bucket)
+    if bucket_col is not None:
+        bucket = bucket_col
+    else:
+        bucket = _bucket(stats_from if stats_from is not None else df, order, order_key, rows_per_bucket)
     out = running_max(df, event_ms, order, bucket, "_max_before", inclusive=False)
     start = floor_ms(F.col(event_ms), window_ms)
     floor = F.lit(max(0, prior_max or 0)).cast("long")

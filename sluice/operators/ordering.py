@@ -58,7 +58,7 @@ def running_max(
     df: DataFrame,
     value: str,
     order: Sequence[Column | str],
-    bucket: Column,
+    bucket: Column | str,
     out: str,
     inclusive: bool,
 ) -> DataFrame:
@@ -67,9 +67,10 @@ def running_max(
 
     ``bucket`` must come from :func:`order_buckets` on the same order.  The
     per-bucket prefix table has at most ``MAX_BUCKETS`` rows, so it is
-    broadcast with a proven size bound.
+    broadcast with a proven size bound.  ``bucket`` may name a bucket column
+    ``df`` already has (e.g. after partitioning by it, which the window reuses).
     """
-    b = df.withColumn(BUCKET, bucket)
+    b = df.withColumnRenamed(bucket, BUCKET) if isinstance(bucket, str) else df.withColumn(BUCKET, bucket)
     prefix_w = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = (
         b.groupBy(BUCKET)

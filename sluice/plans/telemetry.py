@@ -137,9 +137,15 @@ def telemetry_vehicle_daily(spark: SparkSession, base: str) -> DataFrame:
 def telemetry_minute_counts_on_time(spark: SparkSession, base: str) -> DataFrame:
     """Readings per vehicle and event-time minute under a shared 10 s watermark in
     arrival order; late readings are counted apart and windows need an on-time one."""
-    r = accepted_readings(spark, base, ["broker_ts", "vin", "event_ms"])
+    ensure_utc(spark)
     arrivals = read_table(spark, base, "telemetry_feed").select("broker_ts")
-    tagged = tag_lateness(r, "event_ms", ARRIVAL, MINUTE_MS, DELAY_MS, order_key=arrival_key(), stats_from=arrivals)
+    bucket = order_buckets(arrivals, arrival_key())
+    # Copies share their broker time, hence their bucket: after one shuffle by
+    # bucket, both the copy removal and the per-bucket watermark window run
+    # without moving rows again.
+    rows = readings(spark, base).select("topic_part", "msg_offset", "broker_ts", "vin", "event_ms")
+    placed = rows.withColumn("_b", bucket).repartition("_b").distinct()
+    tagged = tag_lateness(placed, "event_ms", ARRIVAL, MINUTE_MS, DELAY_MS, bucket_col="_b")
     return (
         tagged.groupBy("vin", F.col("window_start_ms").alias("minute_start_ms"))
         .agg(
