@@ -1,4 +1,4 @@
-"""Every query runs on empty feeds and returns no rows."""
+"""Every query runs on empty feeds (returning no rows) and on the odd-rows tables."""
 
 import os
 
@@ -19,3 +19,10 @@ def empty_base(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(queries()))
 def test_query_on_empty_tables(spark, empty_base, name):
     assert queries()[name](spark, empty_base).collect() == []
+
+
+@pytest.mark.parametrize("name", sorted(queries()))
+def test_query_runs_on_odd_rows(spark, odd, name):
+    df = queries()[name](spark, odd)
+    assert df.count() >= 0
+    assert df.schema == queries()[name](spark, odd).schema
