@@ -153,8 +153,8 @@ def login_json(spark: SparkSession, base: str) -> DataFrame:
     """Login records with JSON parse results.
 
     Adds ``phone_name, os, city, login_time_text``, ``valid_json`` (exactly one
-    JSON object), ``n_known`` (how many of the four login keys are present) and
-    ``reason`` (``null``, ``empty``, ``json``, ``fields`` or null if accepted).
+    JSON object) and ``reason``: ``null``, ``empty``, ``json``, ``fields`` (none
+    of the four login keys present) or null when the record is accepted.
     """
     raw = read_table(spark, base, "login_feed").select(
         "topic_part", "msg_offset", "broker_ts", "payload"
