@@ -64,6 +64,7 @@ def tick_lateness_stream(
     lines), which is how a line feed or an ordered landing folder is read.
     """
     tagged = AppendStore(os.path.join(root, "tagged"))
+    late_rows = AppendStore(os.path.join(root, "late_rows"))
     invalid = AppendStore(os.path.join(root, "invalid_lines"))
     carried_path = os.path.join(root, "carried_max")
     carried = AppendStore(carried_path)
@@ -72,14 +73,17 @@ def tick_lateness_stream(
         spark = batch.sparkSession
         prior = _carried_max(spark, carried_path, batch_id)
         rows = parse(batch).persist()
+        out = tag_lateness(rows, "event_ms", ["seq"], window_ms, delay_ms, grace_ms, prior_max=prior).persist()
         try:
-            out = tag_lateness(rows, "event_ms", ["seq"], window_ms, delay_ms, grace_ms, prior_max=prior)
             tagged.write_batch(out, batch_id)
+            # The late-data output: late rows as they arrived, plus the watermark they missed.
+            late_rows.write_batch(out.where(F.col("status") == LATE).drop("status", "window_start_ms", "window_end_ms"), batch_id)
             invalid.write_batch(batch.join(rows.select("seq"), "seq", "left_anti"), batch_id)
             batch_max = rows.agg(F.max("event_ms")).first()[0]
             top = max(v for v in (prior, batch_max, 0) if v is not None)
             carried.write_batch(spark.createDataFrame([(top,)], "max_ms bigint"), batch_id)
         finally:
+            out.unpersist()
             rows.unpersist()
 
     w = source.writeStream.option("checkpointLocation", checkpoint)
@@ -88,10 +92,10 @@ def tick_lateness_stream(
 
 
 def lateness_report(spark: SparkSession, root: str, window_ms: int = 3_000) -> tuple[DataFrame, DataFrame]:
-    """``(report, late)``: window summaries of on-time rows, and the late rows unchanged."""
+    """``(report, late)``: window summaries of on-time rows, and the late-data output."""
     rows = AppendStore(os.path.join(root, "tagged")).read(spark)
     report = window_summary(rows.where(F.col("status") == ON_TIME), ["key"], "event_ms", window_ms)
-    late = rows.where(F.col("status") == LATE).select("seq", "key", "event_ms", "wm_before")
+    late = AppendStore(os.path.join(root, "late_rows")).read(spark).select("seq", "key", "event_ms", "wm_before")
     return report, late
 
 
