@@ -7,6 +7,7 @@ registered or an unnamed frame, unions and rebalancing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,32 @@ def ingest_delimited(
     return lines.select(*keep, *cols, F.size(parts).alias("_n_fields"))
 
 
+def parse_positional(
+    lines: DataFrame,
+    fields: Sequence[tuple[str, str, str | None]],
+    column: str = "payload",
+    sep: str = ",",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Typed columns bound by position under a declared schema, valid rows only.
+
+    ``fields`` lists ``(name, spark_type, pattern)``; a row is valid when it has
+    at least that many fields, every pattern (``None`` for any text) matches
+    its field exactly and every cast succeeds.  Extra fields are ignored.
+    """
+    parts = F.split(F.col(column), re.escape(sep), -1)
+    cols, checks = [], []
+    for i, (name, typ, pattern) in enumerate(fields):
+        text = field(parts, i + 1)
+        value = text if typ == "string" else text.try_cast(typ)
+        cols.append(value.alias(name))
+        checks.append(value.isNotNull() & (F.lit(True) if pattern is None else text.rlike(pattern)))
+    valid = checks[0]
+    for c in checks[1:]:
+        valid = valid & c
+    return lines.where(F.coalesce(valid, F.lit(False))).select(*keep, *cols)
+
+
 def project_fields(column: Column | str, positions: Sequence[int], sep: str = ",") -> Column:
     """Fields at 1-based ``positions`` rejoined with ``sep`` (null if any is missing)."""
     parts = split_fields(F.col(column) if isinstance(column, str) else column, sep)

@@ -21,6 +21,8 @@ from sluice.functions import (
     parse_second_time,
     split_fields,
 )
+from sluice.functions.text import DIGITS
+from sluice.operators.ingest import parse_positional
 from sluice.sources import read_table
 
 LOGIN_FIELDS = ["phoneName", "os", "city", "loginTime"]
@@ -38,15 +40,13 @@ def ticks(spark: SparkSession, base: str) -> DataFrame:
     return parse_ticks(read_table(spark, base, "tick_lines").select("seq", "payload"))
 
 
+# Declared layout of a tick line: the key as sent, then epoch milliseconds.
+TICK_SCHEMA = [("key", "string", None), ("event_ms", "bigint", DIGITS)]
+
+
 def parse_ticks(raw: DataFrame) -> DataFrame:
     """Valid ``seq, key, event_ms`` rows from ``seq, payload`` tick lines."""
-    parts = F.split(F.col("payload"), ",", -1)
-    ms_text = field(parts, 2)
-    return raw.select(
-        "seq",
-        field(parts, 1).alias("key"),
-        F.when(is_digits(ms_text), ms_text.try_cast("bigint")).alias("event_ms"),
-    ).where(F.col("event_ms").isNotNull())
+    return parse_positional(raw, TICK_SCHEMA, keep=["seq"])
 
 
 # --- class scores: time,class_name,score --------------------------------

@@ -160,3 +160,14 @@ def test_watermark_helpers_on_streams(spark, tmp_path):
     assert bounded.isStreaming
     batch = ingestion_time(spark.createDataFrame([("x",)], "value string"))
     assert batch.columns == ["value", "ingest_ts"] and batch.count() == 1
+
+
+def test_positional_parse_with_declared_schema(spark):
+    from sluice.functions.text import DIGITS
+    from sluice.operators.ingest import parse_positional
+
+    lines = spark.createDataFrame(
+        [(1, "a,10"), (2, "b, 11"), (3, "c"), (4, "d,12,extra"), (5, ""), (6, "e,1.5")], "seq long, payload string"
+    )
+    got = parse_positional(lines, [("key", "string", None), ("ms", "bigint", DIGITS)], keep=["seq"]).collect()
+    assert [tuple(r) for r in got] == [(1, "a", 10), (4, "d", 12)]
