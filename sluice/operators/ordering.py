@@ -154,3 +154,36 @@ def keyed_previous(
         .withColumn(out, F.coalesce(F.lag("_v").over(inner_w), F.col("_carried")))
         .drop(BUCKET, "_v", "_carried")
     )
+
+
+def keyed_prefix_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    weight: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over rows of the same key strictly before
+    this one in ``order`` (0 for the first), with the same bucket scheme as
+    :func:`keyed_position`."""
+    b = df.withColumn(BUCKET, bucket)
+    before_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        b.groupBy(*keys, BUCKET)
+        .agg(F.sum(weight).alias("_s"))
+        .select(*keys, BUCKET, F.coalesce(F.sum("_s").over(before_w), F.lit(0)).alias("_offset"))
+    )
+    inner_w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        b.join(offsets, [*keys, BUCKET])
+        .withColumn(out, (F.col("_offset") + F.coalesce(F.sum(weight).over(inner_w), F.lit(0))).cast("long"))
+        .drop(BUCKET, "_offset")
+    )
+
+
+def text_order_key(c: Column) -> Column:
+    """A number that never decreases along binary string order: the first seven
+    UTF-8 bytes of the text as a big-endian integer (shorter text padded with 0)."""
+    hexed = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
+    return F.conv(hexed, 16, 10).cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.ordering import keyed_position, order_buckets
+from sluice.operators.ordering import keyed_position, keyed_prefix_sum, order_buckets, text_order_key
 
 MAX_SETS_FOR_PAIRS = 20_000
 
@@ -74,15 +74,28 @@ def top_members(scored: DataFrame, k: int, descending: bool = True) -> DataFrame
     )
 
 
-def ranked(scored: DataFrame, order: list[Column], bucket_key: Column) -> DataFrame:
-    """Exact 1-based ``rank`` of every member within its set, in ``order``.
+def ranked(scored: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Exact 1-based ``rank`` of every member within its set, by score then
+    member, both descending (binary string order for members).
 
-    ``bucket_key`` is a number that never decreases along ``order``; ranks are
-    assembled from order buckets (:func:`keyed_position`), so ranking a huge
-    set is spread across tasks.
+    The rank is the number of members with a higher score plus the member's
+    position among those with the same score.  Both parts use order buckets:
+    the first over the per-score counts of each set, the second over members
+    of each (set, score) tie group, bucketed by their leading bytes, so neither
+    a huge set nor a score value shared by a third of it lands in one task.
     """
-    bucket = order_buckets(scored, bucket_key)
-    return keyed_position(scored, ["set_key"], order, bucket, "rank").withColumn("rank", F.col("rank").cast("int"))
+    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    member_key = text_order_key(F.col("member"))
+    tie_bucket = order_buckets(scored, -member_key, **kw)
+    tied = keyed_position(scored, ["set_key", "score"], [F.col("member").desc()], tie_bucket, "_tie")
+    counts = scored.groupBy("set_key", "score").agg(F.count(F.lit(1)).alias("_n"))
+    score_bucket = order_buckets(counts, -F.col("score"), **kw)
+    higher = keyed_prefix_sum(counts, ["set_key"], [F.col("score").desc()], score_bucket, "_n", "_higher")
+    return (
+        tied.join(higher.select("set_key", "score", "_higher"), ["set_key", "score"])
+        .withColumn("rank", (F.col("_higher") + F.col("_tie")).cast("int"))
+        .drop("_higher", "_tie")
+    )
 
 
 def pairwise_overlap(entries: DataFrame, max_sets: int = MAX_SETS_FOR_PAIRS) -> DataFrame:

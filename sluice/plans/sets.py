@@ -72,7 +72,7 @@ def scored_set_range(
     """Members scoring within ``[lo, hi]``, ranked by score then member, both descending."""
     e = _entries(spark, base).where(F.col("set_key") == set_key)
     cur = S.current_scores(e).where(F.col("score").between(lo, hi))
-    out = S.ranked(cur, [F.col("score").desc(), F.col("member").desc()], -F.col("score"))
+    out = S.ranked(cur)
     return out.select("member", "score", "rank")
 
 

@@ -194,3 +194,28 @@ def test_order_buckets_stay_in_range_for_outliers(spark):
     b = order_buckets(sized, F.col("k"), rows_per_bucket=100, bucket_key=F.col("v"))
     got = [r[0] for r in rows.select(b).collect()]
     assert got == [0, 5, 9, 0]
+
+
+def test_ranks_split_a_hot_score_across_buckets(spark):
+    from sluice.operators.sets import ranked
+
+    # Made-up scored set: 3,000 members, a third of them sharing the score 50.
+    rows = spark.range(3000).select(
+        F.lit("board:x").alias("set_key"),
+        F.concat(F.lit("m"), F.col("id").cast("string")).alias("member"),
+        F.when(F.col("id") % 3 == 0, F.lit(50.0)).otherwise((F.col("id") % 97).cast("double")).alias("score"),
+    )
+    got = ranked(rows, rows_per_bucket=40)
+    w = Window.partitionBy("set_key").orderBy(F.col("score").desc(), F.col("member").desc())
+    want = rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    assert got.count() == 3000
+    assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_text_order_key_follows_binary_order(spark):
+    from sluice.operators.ordering import text_order_key
+
+    words = ["", "a", "a\\x00", "ab", "abcdefgh", "abcdefgz", "b", "é", "数据", "m1", "m10", "m2"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r["w"] for r in df.orderBy(text_order_key(F.col("w")), "w").collect()]
+    assert got == sorted(words, key=lambda s: s.encode("utf-8"))
