@@ -8,7 +8,7 @@ rankings use window limits that Spark applies per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.ordering import keyed_position, keyed_prefix_sum, order_buckets, text_order_key
