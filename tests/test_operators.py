@@ -171,3 +171,10 @@ def test_positional_parse_with_declared_schema(spark):
     )
     got = parse_positional(lines, [("key", "string", None), ("ms", "bigint", DIGITS)], keep=["seq"]).collect()
     assert [tuple(r) for r in got] == [(1, "a", 10), (4, "d", 12)]
+
+
+def test_batch_ordered_store_compaction(spark, tmp_path):
+    store = KeyedStore(str(tmp_path / "hash"), ["field"], [], ["hash", "field", "value"])
+    for i, rows in enumerate([[("h", "a", "1")], [("h", "a", "2"), ("h", "b", "1")], [("h", "b", "5")]]):
+        store.upsert(spark.createDataFrame(rows, "hash string, field string, value string"), i, compact_every=2)
+    assert {r["field"]: r["value"] for r in store.read(spark).collect()} == {"a": "2", "b": "5"}
