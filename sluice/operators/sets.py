@@ -2,8 +2,9 @@
 
 A set is the distinct members of its rows; a scored set member's current
 score is that of its latest row.  Set algebra maps onto Spark's distinct set
-operators (partial aggregation first, then a shuffle on the member), and
-rankings use window limits that Spark applies per task before the shuffle.
+operators (partial aggregation first, then a shuffle on the member).  Top-k
+rankings use window limits that Spark applies per task before the shuffle;
+full rankings are assembled from order buckets (:func:`ranked`).
 """
 
 from __future__ import annotations
