@@ -71,11 +71,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     word = ~gap[1:-1]
     start = np.flatnonzero(word & (gap[:-2] | edge[:-1]))
     end = np.flatnonzero(word & (gap[2:] | edge[1:])) + 1
+    return Words(np.searchsorted(start, offsets), start, end, *hash_spans(data, start, end))
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """For each array of ends, hashes of the bytes between ``start`` and it; equal bytes have equal hashes anywhere."""
+    size = len(data)
     span = max(SLICE_BYTES, size) + 1
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_byte_codes()[data] * _powers(_BASE, span)[:size], out=sums[1:])
-    codes = (sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), span)[start]
-    return Words(np.searchsorted(start, offsets), start, end, mix(codes))
+    scale = _powers(pow(_BASE, -1, 1 << 64), span)[start]
+    return [mix((sums[end] - sums[start]) * scale) for end in ends]
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
