@@ -78,13 +78,22 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 owner, term = self.lexicon.find(part)
                 z = np.bincount(owner, self.weights[term], part.num_rows) + self.bias
                 yield pa.record_batch([part.column("doc"), pa.array(1 / (1 + np.exp(-np.clip(z, -40, 40))))], ["doc", "score"])
 
+    def scores(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Score every whole text between 0 and 1; returns the id and ``score``, one row per input row.
+
+        A null text and an empty one score as a text without any known term.
+        """
+        texts = docs.select(F.col(id_column).alias("doc"), F.lower(text_column).alias("text"))
+        kind = texts.schema["doc"].dataType.simpleString()
+        return texts.mapInArrow(self._score, f"doc {kind}, score double").withColumnRenamed("doc", id_column)
+
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
     """Probability that each text is toxic, from votes (texts by voters, 0 or 1) and the usual share of toxic texts.
@@ -173,13 +182,3 @@ def train(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_
     belief = label_model(votes, share)
     model = fit(Features(found.num_rows, owner, term, np.ones(len(term))), belief, max(1, len(codes)), rounds=600, rate=1.0)
     return ToxicityModel(lexicon, model.weights, model.bias)
-
-
-def toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Score every whole text between 0 and 1; returns the id and ``score``, one row per input row.
-
-    A null text and an empty one score as a text without any known term.
-    """
-    texts = docs.select(F.col(id_column).alias("doc"), F.lower(text_column).alias("text"))
-    kind = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(model.score, f"doc {kind}, score double").withColumnRenamed("doc", id_column)
