@@ -10,7 +10,8 @@ fixed number of darts however long the text is.
 Signatures are cut into bands; documents that agree in a whole band are
 compared exactly.  A band shared by many documents is not expanded into all
 pairs: its members are compared with one lead, linked groups are merged, and
-only members that are still apart are compared further.
+only members that are still apart are compared with the rest, where length and
+signature leave a link possible.
 """
 
 from __future__ import annotations
@@ -32,11 +33,6 @@ SIMILARITY = 0.8
 #: 32 bands of 6 coordinates miss a pair of similarity 0.8 once in 17,000, one of 0.9 practically never.
 BANDS, ROWS = 32, 6
 
-#: Members of a shared band that are still apart are compared with all the rest
-#: once that takes at most so many pairs each, and otherwise with a new lead, up
-#: to so many times.
-PAIRS_PER_ROW, LEAD_TURNS = 50, 4
-
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xA0761D6478BD642F)
 _LANE = np.uint64(0xE7037ED1A0B428DB)
@@ -109,7 +105,8 @@ def _throw(codes: np.ndarray, weights: np.ndarray, owner: np.ndarray, reach: np.
 def _sign(width: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lanes = mix(np.arange(1, bands + 1, dtype=np.uint64) * _LANE)
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        # A signature takes as many darts for a short text as for a long one, so rows count too.
+        for part in text_slices(batch, "text", limit=1 << 20, rows=256):
             data, offsets = text_bytes(part.column("text"))
             words = split_words(data, offsets)
             codes, weights, owner = weighted_shingles(data, offsets, width)
@@ -120,13 +117,27 @@ def _sign(width: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch])
             filled = words.counts > 0
             ends = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].view(np.int64).reshape(-1)))
-            yield pa.record_batch([*part.select(["doc", "h1", "h2"]).columns, keys], ["doc", "h1", "h2", "keys"])
+            bits = np.concatenate([signature & np.uint64(1), (signature >> np.uint64(1)) & np.uint64(1)], axis=1).astype(np.uint8)
+            bits = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.int64)
+            length = np.bincount(owner, weights, part.num_rows).astype(np.int64)
+            bits = np.concatenate([bits, length[:, None]], axis=1)
+            sketch = pa.ListArray.from_arrays(pa.array((np.arange(len(bits) + 1) * bits.shape[1]).astype(np.int32)), pa.array(bits.reshape(-1)))
+            yield pa.record_batch([*part.select(["doc", "h1", "h2"]).columns, keys, sketch], ["doc", "h1", "h2", "keys", "sketch"])
+
+
+def _most_apart(size: int, similarity: float) -> int:
+    """Sketch bits in which two texts of this similarity differ at most, but for one pair in 4,000.
+
+    A sketch has two bits of each of ``size`` coordinates; both are even odds where the coordinates differ.
+    """
+    apart = 1 - similarity
+    return int(size * apart + 3.5 * np.sqrt(size * apart * (1.5 - apart))) + 1
 
 
 def _similar(width: int, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose weighted Jaccard similarity reaches ``least``."""
     for batch in batches:
-        for part in text_slices(batch, "text_a", "text_b"):
+        for part in text_slices(batch, "text_a", "text_b", limit=1 << 20):
             a = weighted_shingles(*text_bytes(part.column("text_a")), width)
             b = weighted_shingles(*text_bytes(part.column("text_b")), width)
             codes, weights, owner = (np.concatenate(x) for x in zip(a, b, strict=True))
@@ -163,13 +174,13 @@ def near_duplicates(
     texts = source.where("doc is not null and text is not null")
     hashed = texts.select("doc", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
     firsts = hashed.groupBy("h1", "h2").agg(F.min("doc").alias("first"))
-    signed = hashed.mapInArrow(partial(_sign, width, bands, rows), "doc long, h1 long, h2 long, keys array<long>")
+    signed = hashed.mapInArrow(partial(_sign, width, bands, rows), "doc long, h1 long, h2 long, keys array<long>, sketch array<long>")
     signed = materialize(
         signed.join(firsts, ["h1", "h2"])
         .withColumn("first", F.when(F.size("keys") > 0, F.col("first")).otherwise(F.col("doc")))
-        .select("doc", "first", F.when(F.col("doc") == F.col("first"), F.col("keys")).alias("keys"))
+        .select("doc", "first", *(F.when(F.col("doc") == F.col("first"), F.col(c)).alias(c) for c in ("keys", "sketch")))
     )
-    groups = components(_links(texts, signed, width, similarity)).select(F.col("id").alias("first"), "component")
+    groups = components(_links(texts, signed, width, similarity, bands * rows)).select(F.col("id").alias("first"), "component")
     grouped = signed.select("doc", "first").join(groups, "first", "left").select("doc", F.coalesce("component", "first").alias("class_id"))
     rest = source.where("doc is null or text is null").select("doc", F.col("doc").alias("class_id"))
     return grouped.union(rest).select(
@@ -177,39 +188,39 @@ def near_duplicates(
     )
 
 
-def _links(texts: DataFrame, signed: DataFrame, width: int, similarity: float) -> DataFrame:
+def _links(texts: DataFrame, signed: DataFrame, width: int, similarity: float, size: int) -> DataFrame:
     """Links between different texts that connect everything which is similar and shares a band."""
+    words = -(-2 * size // 64)
+    sketch = [F.col("sketch")[k].alias(f"s{k}") for k in range(words + 1)]
+    bits = " + ".join(f"bit_count(s{k} ^ t{k})" for k in range(words))
+    close = f"least(s{words}, t{words}) >= {similarity} * greatest(s{words}, t{words}) and {bits} <= {_most_apart(size, similarity)}"
+
+    def other(frame: DataFrame) -> DataFrame:
+        return frame.withColumnsRenamed({f"s{k}": f"t{k}" for k in range(words + 1)})
+
     banded = signed.where("keys is not null").select(F.explode("keys").alias("key"), "doc")
-    shared = banded.groupBy("key").agg(F.min("doc").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(banded.join(shared.drop("n"), "key"))
-    texts = materialize(texts.join(shared.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]))
+    shared = materialize(banded.join(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    # The text that the others were copied from shares the most bands with them, which makes it the best lead.
+    company = shared.groupBy("doc").agg(F.sum("n").alias("company"))
+    lead = shared.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", "doc")).alias("x"))
+    shared = materialize(shared.join(lead.select("key", F.col("x.doc").alias("lead")), "key").drop("n"))
+    involved = shared.select("doc").distinct()
+    sketches = materialize(signed.where("keys is not null").select("doc", *sketch).join(involved, "doc", "left_semi"))
+    texts = materialize(texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"]))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a <> b").distinct()
         a, b = (texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return materialize(pairs.join(a, "a").join(b, "b").mapInArrow(partial(_similar, width, similarity), "a long, b long"))
 
-    links = compared(shared.select(F.col("lead").alias("a"), F.col("doc").alias("b")))
-    turn = 0
-    while True:
-        groups = components(links).select(F.col("id").alias("doc"), "component")
-        members = shared.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = materialize(members.join(mixed.select("key"), "key", "left_semi"))
-        usual = members.groupBy("key").agg(F.mode("component").alias("usual"), F.count("*").alias("n"))
-        apart = members.join(usual, "key").where("component <> usual")
-        rows, pairs = apart.agg(F.count("*"), F.sum("n")).first()
-        if not rows:
-            return links
-        last = turn == LEAD_TURNS or pairs <= PAIRS_PER_ROW * rows
-        if not last:
-            turn += 1
-            order = F.xxhash64("doc", F.lit(turn))
-            apart = apart.groupBy("key").agg(F.min_by(F.struct("doc", "component", "usual"), order).alias("x")).select("key", "x.*")
-        others = members.select("key", F.col("doc").alias("b"), F.col("component").alias("other"), "lead")
-        pairs = apart.select("key", F.col("doc").alias("a"), "component", "usual").join(others, "key")
-        pairs = pairs.where("component <> other and lead not in (a, b)" + (" and (other = usual or a < b)" if last else ""))
-        more = compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        links = materialize(links.union(more))
-        if last:
-            return links
+    leads = shared.select(F.col("lead").alias("a"), F.col("doc").alias("b")).where("a <> b").distinct()
+    leads = leads.join(sketches.withColumnRenamed("doc", "a"), "a").join(other(sketches).withColumnRenamed("doc", "b"), "b")
+    links = compared(leads.where(close).select("a", "b"))
+    groups = components(links).select(F.col("id").alias("doc"), "component")
+    members = shared.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = materialize(members.join(mixed.select("key"), "key", "left_semi").join(sketches, "doc"))
+    usual = members.groupBy("key").agg(F.mode("component").alias("usual"))
+    apart = members.join(usual, "key").where("component <> usual").drop("lead").withColumnRenamed("doc", "a")
+    others = other(members).withColumnsRenamed({"doc": "b", "component": "other"})
+    pairs = apart.join(others, "key").where(f"component <> other and lead not in (a, b) and (other = usual or a < b) and {close}")
+    return links.union(compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))

@@ -108,13 +108,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, *names: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts together stay under ``limit`` bytes."""
+def text_slices(batch: pa.RecordBatch, *names: str, limit: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` rows whose texts together stay under ``limit`` bytes."""
     sizes = sum(np.diff(text_bytes(batch.column(name))[1]) for name in names)
     ends = np.cumsum(sizes)
     begin = 0
     while begin < batch.num_rows:
         done = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        end = min(begin + rows, max(begin + 1, int(np.searchsorted(ends, done + limit, side="right"))))
         yield batch.slice(begin, end - begin)
         begin = end
