@@ -12,8 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach.
 
     ``links`` has columns ``a`` and ``b``.  Returns ``id`` and ``component``,
-    one row per id that occurs in a link between two different ids.  Links
-    with a null are ignored; no links give no rows.
+    one row per id that can reach a smaller one.  Links with a null, or from an
+    id to itself, are ignored; no links give no rows.
 
     Every round hangs each id's larger neighbours, then its smaller ones, on
     the smallest neighbour, until the links no longer change; the number of
