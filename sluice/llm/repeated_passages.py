@@ -260,5 +260,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     whole = settled.where("not open").select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + window - 1).alias("end"))
     ranges = whole.union(matched).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    cut = texts.join(ranges, "doc", "left").mapInArrow(_cut, "doc long, n_words long, n_removed long, text string")
+    # Both joins with the texts read one shuffle of them.
+    ranged = named.join(ranges, "doc", "left").select("doc", "text", "ranges")
+    unnamed = texts.where("doc is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    cut = ranged.union(unnamed).mapInArrow(_cut, "doc long, n_words long, n_removed long, text string")
     return cut.withColumnRenamed("doc", id_column)
