@@ -19,6 +19,7 @@ from sluice.functions.time import (
     format_utc_second,
     parse_milli_time,
     parse_second_time,
+    timestamp_of,
 )
 from sluice.functions.json import json_object
 
@@ -36,4 +37,5 @@ __all__ = [
     "parse_second_time",
     "split_fields",
     "split_tokens",
+    "timestamp_of",
 ]

@@ -14,6 +14,9 @@ SECOND_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MILLI_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 MILLI_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
+#: Timestamps count microseconds in 64 bits.
+LAST_MS = 9_223_372_036_854_775
+
 
 def _strict(text: Column, shape: str, pattern: str) -> Column:
     # The shape check rejects what the lenient parser would still accept
@@ -42,6 +45,11 @@ def floor_ms(ms: Column, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms).cast("long"))
 
 
+def timestamp_of(ms: Column) -> Column:
+    """Epoch milliseconds as a TIMESTAMP, null beyond the range that one can hold."""
+    return F.when(F.abs(ms) <= LAST_MS, F.timestamp_millis(ms))
+
+
 def format_utc_second(ms: Column) -> Column:
-    """Epoch milliseconds rendered as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(F.timestamp_millis(ms), SECOND_PATTERN)
+    """Epoch milliseconds rendered as ``yyyy-MM-dd HH:mm:ss``; as the number itself beyond the range of timestamps."""
+    return F.coalesce(F.date_format(timestamp_of(ms), SECOND_PATTERN), ms.cast("string"))

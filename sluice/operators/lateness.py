@@ -116,7 +116,7 @@ def bounded_watermark(df: DataFrame, ts: str, delay: str) -> DataFrame:
 
 def ascending_watermark(df: DataFrame, text_col: str, pattern: str, out: str = "event_time") -> DataFrame:
     """Parse an event time that is expected to ascend; the watermark trails it by 1 ms."""
-    return df.withColumn(out, F.to_timestamp(F.col(text_col), pattern)).withWatermark(out, "1 millisecond")
+    return df.withColumn(out, F.try_to_timestamp(F.col(text_col), F.lit(pattern))).withWatermark(out, "1 millisecond")
 
 
 def ingestion_time(df: DataFrame, clock: Column | None = None, out: str = "ingest_ts") -> DataFrame:

@@ -105,7 +105,7 @@ def window_argmax(
     keeps only its local winner before the shuffle.
     """
     best = F.min_by(
-        F.struct(*[F.col(c) for c in carry]), F.struct((-F.col(score)).alias("s"), F.col(seq).alias("q"))
+        F.struct(*[F.col(c) for c in carry]), F.struct((-F.col(score).cast("long")).alias("s"), F.col(seq).alias("q"))
     )
     return (
         df.groupBy(*keys, floor_ms(F.col(event_ms), size_ms).alias("window_start_ms"))

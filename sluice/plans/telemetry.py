@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions import epoch_ms, field, floor_ms, split_fields
+from sluice.functions import epoch_ms, field, floor_ms, split_fields, timestamp_of
 from sluice.operators.lateness import LATE, ON_TIME, tag_lateness
 from sluice.operators.ordering import keyed_position, keyed_previous, order_buckets
 from sluice.operators.records import ARRIVAL, arrival_key, distinct_records
@@ -125,7 +125,7 @@ def telemetry_late_readings(spark: SparkSession, base: str) -> DataFrame:
 def telemetry_vehicle_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle and UTC day: readings, distinct signals, first and last event time."""
     r = accepted_readings(spark, base, ["vin", "signal_name", "event_ms"])
-    day = F.to_date(F.timestamp_millis(F.col("event_ms")))
+    day = F.to_date(timestamp_of(F.col("event_ms")))
     return r.groupBy("vin", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count_distinct("signal_name").alias("n_signals"),
@@ -168,7 +168,7 @@ def approx_distinct_vehicles_hourly(spark: SparkSession, base: str) -> DataFrame
 def approx_signal_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact count and approximate median and 95th percentile per signal and UTC day."""
     r = accepted_readings(spark, base, ["signal_name", "event_ms", "value"])
-    day = F.to_date(F.timestamp_millis(F.col("event_ms")))
+    day = F.to_date(timestamp_of(F.col("event_ms")))
     return (
         r.groupBy("signal_name", day.alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), approx_quantiles("value", [0.5, 0.95]).alias("_q"))

@@ -17,7 +17,6 @@ HOUR_MS = 3_600_000
 INNER = "Inner Join Test"
 LEFT_ONLY = "Left Join Test"
 RIGHT_ONLY = "Right Join Test"
-SPREAD_PRECISION, SPREAD_SCALE = 28, 10
 
 
 QUERIES = (
@@ -113,12 +112,9 @@ def trade_snapshot_spread_hourly(spark: SparkSession, base: str) -> DataFrame:
     materialising the pairs.
     """
     trades, snaps = _sides(spark, base)
-    # Spread sums are exact decimals, so a mean that is truly 0 comes out as 0
-    # whatever the summation order.
-    dec = f"decimal({SPREAD_PRECISION},{SPREAD_SCALE})"
     summary = snaps.groupBy("code", "window_start_ms").agg(
         F.count(F.lit(1)).alias("s_n"),
-        F.sum(F.col("md_value").cast(dec)).alias("s_sum"),
+        F.sum("md_value").alias("s_sum"),
         F.min("md_value").alias("s_min"),
         F.max("md_value").alias("s_max"),
     )
@@ -126,13 +122,13 @@ def trade_snapshot_spread_hourly(spark: SparkSession, base: str) -> DataFrame:
         "code",
         floor_ms(F.col("tx_ms"), HOUR_MS).alias("hour_start_ms"),
         F.col("s_n"),
-        (F.col("s_n") * F.col("tx_value").cast(dec) - F.col("s_sum")).alias("spread_sum"),
+        (F.col("s_n") * F.col("tx_value") - F.col("s_sum")).alias("spread_sum"),
         F.greatest(F.abs(F.col("tx_value") - F.col("s_min")), F.abs(F.col("tx_value") - F.col("s_max"))).alias("abs_max"),
     )
     return per_trade.groupBy("code", "hour_start_ms").agg(
         F.sum("s_n").alias("n_pairs"),
         F.count(F.lit(1)).alias("n_trades"),
-        (F.sum("spread_sum").cast("double") / F.sum("s_n")).alias("avg_spread"),
+        (F.sum("spread_sum") / F.sum("s_n")).alias("avg_spread"),
         F.max("abs_max").alias("max_abs_spread"),
     )
 
@@ -193,7 +189,7 @@ FROM keys k
 
 TRADE_SNAPSHOT_SPREAD_HOURLY_SQL = _SIDES + """
 SELECT t.code, tx_ms - tx_ms % 3600000 AS hour_start_ms, count(*) AS n_pairs, count(DISTINCT tx_seq) AS n_trades,
-       CAST(sum(CAST(tx_value AS DECIMAL(28,10)) - CAST(md_value AS DECIMAL(28,10))) AS DOUBLE) / count(*) AS avg_spread,
+       sum(tx_value - md_value) / count(*) AS avg_spread,
        max(abs(tx_value - md_value)) AS max_abs_spread
 FROM t JOIN s ON t.code = s.code AND t.w = s.w GROUP BY 1, 2
 """

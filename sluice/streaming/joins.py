@@ -21,7 +21,7 @@ from sluice.sinks.stores import AppendStore
 INNER = "Inner Join Test"
 
 
-def _side(lines: DataFrame, window_ms: int, delay: str, prefix: str) -> DataFrame:
+def _side(lines: DataFrame, window_ms: int, prefix: str) -> DataFrame:
     rows = parse_market_lines(lines)
     return rows.select(
         F.col("code"),
@@ -29,7 +29,7 @@ def _side(lines: DataFrame, window_ms: int, delay: str, prefix: str) -> DataFram
         F.col("time_text").alias(f"{prefix}_time"),
         F.col("value").alias(f"{prefix}_value"),
         F.col("seq").alias(f"{prefix}_seq"),
-    ).withWatermark(f"{prefix}_window", delay)
+    )
 
 
 def trade_match_stream(
@@ -38,13 +38,15 @@ def trade_match_stream(
     root: str,
     checkpoint: str,
     window_ms: int = 3_000,
-    delay: str = "1 hour",
     every: str | None = None,
     available_now: bool = False,
 ) -> DataStreamWriter:
-    """Append every trade x snapshot pair of equal code and window to a pairs table."""
-    t = _side(trades, window_ms, delay, "tx").alias("t")
-    s = _side(snapshots, window_ms, delay, "md").alias("s")
+    """Append every trade x snapshot pair of equal code and window to a pairs table.
+
+    Both sides stay in the query's state, so a line of any age finds its partners.
+    """
+    t = _side(trades, window_ms, "tx").alias("t")
+    s = _side(snapshots, window_ms, "md").alias("s")
     pairs = t.join(s, (F.col("t.code") == F.col("s.code")) & (F.col("tx_window") == F.col("md_window"))).select(
         F.col("t.code").alias("code"), "tx_time", "md_time", "tx_value", "md_value", "tx_seq", "md_seq",
         F.lit(INNER).alias("join_kind"),
