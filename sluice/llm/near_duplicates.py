@@ -9,9 +9,10 @@ fixed number of darts however long the text is.
 
 Signatures are cut into bands; documents that agree in a whole band are
 compared exactly.  A band shared by many documents is not expanded into all
-pairs: its members are compared with one lead, linked groups are merged, and
-only members that are still apart are compared with the rest, where length and
-signature leave a link possible.
+pairs: its members are compared with one lead and linked groups are merged.
+Members that are still apart are compared with the rest by how each differs
+from the lead: what two members differ in is what only one of these two
+differences holds, so no text is read again and only links leave the join.
 """
 
 from __future__ import annotations
@@ -108,46 +109,42 @@ def _sign(width: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch])
         # A signature takes as many darts for a short text as for a long one, so rows count too.
         for part in text_slices(batch, "text", limit=1 << 20, rows=256):
             data, offsets = text_bytes(part.column("text"))
-            words = split_words(data, offsets)
             codes, weights, owner = weighted_shingles(data, offsets, width)
             signature = dart_signatures(codes, weights, owner, part.num_rows, bands * rows)
             keys = np.tile(lanes, (part.num_rows, 1))
             for k in range(rows):
                 keys = mix(keys * _STEP + signature[:, k::rows])
-            filled = words.counts > 0
+            filled = np.bincount(owner, minlength=part.num_rows) > 0
             ends = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].view(np.int64).reshape(-1)))
-            bits = np.concatenate([signature & np.uint64(1), (signature >> np.uint64(1)) & np.uint64(1)], axis=1).astype(np.uint8)
-            bits = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.int64)
-            length = np.bincount(owner, weights, part.num_rows).astype(np.int64)
-            bits = np.concatenate([bits, length[:, None]], axis=1)
-            sketch = pa.ListArray.from_arrays(pa.array((np.arange(len(bits) + 1) * bits.shape[1]).astype(np.int32)), pa.array(bits.reshape(-1)))
-            yield pa.record_batch([*part.select(["doc", "h1", "h2"]).columns, keys, sketch], ["doc", "h1", "h2", "keys", "sketch"])
+            yield pa.record_batch([*part.select(["doc", "h1", "h2"]).columns, keys], ["doc", "h1", "h2", "keys"])
 
 
-def _most_apart(size: int, similarity: float) -> int:
-    """Sketch bits in which two texts of this similarity differ at most, but for one pair in 4,000.
-
-    A sketch has two bits of each of ``size`` coordinates; both are even odds where the coordinates differ.
-    """
-    apart = 1 - similarity
-    return int(size * apart + 3.5 * np.sqrt(size * apart * (1.5 - apart))) + 1
+def _elements(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of each text and the text of each; repeats of a shingle count as different elements."""
+    codes, weights, owner = weighted_shingles(*text_bytes(column), width)
+    item, number = _spread(weights)
+    return mix(codes[item] + number.astype(np.uint64) * _STEP), owner[item]
 
 
-def _similar(width: int, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose weighted Jaccard similarity reaches ``least``."""
+def _differences(width: int, apart: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of texts: elements of the second, elements that only one of them has, and whether they are linked."""
     for batch in batches:
         for part in text_slices(batch, "text_a", "text_b", limit=1 << 20):
-            a = weighted_shingles(*text_bytes(part.column("text_a")), width)
-            b = weighted_shingles(*text_bytes(part.column("text_b")), width)
-            codes, weights, owner = (np.concatenate(x) for x in zip(a, b, strict=True))
+            n = part.num_rows
+            (codes_a, owner_a), (codes_b, owner_b) = (_elements(part.column(c), width) for c in ("text_a", "text_b"))
+            codes, owner = np.concatenate([codes_a, codes_b]), np.concatenate([owner_a, owner_b])
             order = np.lexsort((codes, owner))
-            codes, weights, owner = codes[order], weights[order], owner[order]
+            codes, owner = codes[order], owner[order]
             same = (codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])
-            common = np.bincount(owner[1:][same], np.minimum(weights[1:], weights[:-1])[same], part.num_rows)
-            total = np.bincount(owner, weights, part.num_rows)
-            keep = (total > 0) & (common >= least * (total - common) - 1e-9)
-            yield part.select(["a", "b"]).filter(pa.array(keep))
+            single = ~(np.append(same, False) | np.append(False, same)[: len(codes)])
+            counts = np.bincount(owner[single], minlength=n)
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            difference = pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[single].view(np.int64)))
+            linked = counts <= apart * np.bincount(owner, minlength=n) + 1e-9
+            size = np.bincount(owner_b, minlength=n).astype(np.int64)
+            columns = [*part.select(["a", "b"]).columns, pa.array(size), difference, pa.array(linked)]
+            yield pa.record_batch(columns, ["a", "b", "size", "difference", "linked"])
 
 
 def near_duplicates(
@@ -174,13 +171,13 @@ def near_duplicates(
     texts = source.where("doc is not null and text is not null")
     hashed = texts.select("doc", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
     firsts = hashed.groupBy("h1", "h2").agg(F.min("doc").alias("first"))
-    signed = hashed.mapInArrow(partial(_sign, width, bands, rows), "doc long, h1 long, h2 long, keys array<long>, sketch array<long>")
+    signed = hashed.mapInArrow(partial(_sign, width, bands, rows), "doc long, h1 long, h2 long, keys array<long>")
     signed = materialize(
         signed.join(firsts, ["h1", "h2"])
         .withColumn("first", F.when(F.size("keys") > 0, F.col("first")).otherwise(F.col("doc")))
-        .select("doc", "first", *(F.when(F.col("doc") == F.col("first"), F.col(c)).alias(c) for c in ("keys", "sketch")))
+        .select("doc", "first", F.when(F.col("doc") == F.col("first"), F.col("keys")).alias("keys"))
     )
-    groups = components(_links(texts, signed, width, similarity, bands * rows)).select(F.col("id").alias("first"), "component")
+    groups = components(_links(texts, signed, width, similarity)).select(F.col("id").alias("first"), "component")
     grouped = signed.select("doc", "first").join(groups, "first", "left").select("doc", F.coalesce("component", "first").alias("class_id"))
     rest = source.where("doc is null or text is null").select("doc", F.col("doc").alias("class_id"))
     return grouped.union(rest).select(
@@ -188,39 +185,37 @@ def near_duplicates(
     )
 
 
-def _links(texts: DataFrame, signed: DataFrame, width: int, similarity: float, size: int) -> DataFrame:
+def _links(texts: DataFrame, signed: DataFrame, width: int, similarity: float) -> DataFrame:
     """Links between different texts that connect everything which is similar and shares a band."""
-    words = -(-2 * size // 64)
-    sketch = [F.col("sketch")[k].alias(f"s{k}") for k in range(words + 1)]
-    bits = " + ".join(f"bit_count(s{k} ^ t{k})" for k in range(words))
-    close = f"least(s{words}, t{words}) >= {similarity} * greatest(s{words}, t{words}) and {bits} <= {_most_apart(size, similarity)}"
-
-    def other(frame: DataFrame) -> DataFrame:
-        return frame.withColumnsRenamed({f"s{k}": f"t{k}" for k in range(words + 1)})
-
     banded = signed.where("keys is not null").select(F.explode("keys").alias("key"), "doc")
     shared = materialize(banded.join(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     # The text that the others were copied from shares the most bands with them, which makes it the best lead.
     company = shared.groupBy("doc").agg(F.sum("n").alias("company"))
     lead = shared.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", "doc")).alias("x"))
-    shared = materialize(shared.join(lead.select("key", F.col("x.doc").alias("lead")), "key").drop("n"))
-    involved = shared.select("doc").distinct()
-    sketches = materialize(signed.where("keys is not null").select("doc", *sketch).join(involved, "doc", "left_semi"))
+    shared = materialize(shared.join(lead.select("key", F.col("x.doc").alias("lead")), "key").where("doc <> lead").drop("n"))
+    leads = shared.select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct()
+    involved = leads.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = materialize(texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"]))
+    a, b = (texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        a, b = (texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-        return materialize(pairs.join(a, "a").join(b, "b").mapInArrow(partial(_similar, width, similarity), "a long, b long"))
+    # Two texts of this similarity differ in at most this share of the elements of both.
+    apart = (1 - similarity) / (1 + similarity)
+    schema = "a long, b long, size long, difference array<long>, linked boolean"
+    compared = materialize(leads.join(a, "a").join(b, "b").mapInArrow(partial(_differences, width, apart), schema))
+    links = compared.where("linked").select("a", "b")
 
-    leads = shared.select(F.col("lead").alias("a"), F.col("doc").alias("b")).where("a <> b").distinct()
-    leads = leads.join(sketches.withColumnRenamed("doc", "a"), "a").join(other(sketches).withColumnRenamed("doc", "b"), "b")
-    links = compared(leads.where(close).select("a", "b"))
     groups = components(links).select(F.col("id").alias("doc"), "component")
     members = shared.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = materialize(members.join(mixed.select("key"), "key", "left_semi").join(sketches, "doc"))
-    usual = members.groupBy("key").agg(F.mode("component").alias("usual"))
-    apart = members.join(usual, "key").where("component <> usual").drop("lead").withColumnRenamed("doc", "a")
-    others = other(members).withColumnsRenamed({"doc": "b", "component": "other"})
-    pairs = apart.join(others, "key").where(f"component <> other and lead not in (a, b) and (other = usual or a < b) and {close}")
-    return links.union(compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    mixed = members.groupBy("key").agg(F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(mixed.where("low < high").select("key", "usual"), "key")
+    differences = compared.select(F.col("a").alias("lead"), F.col("b").alias("doc"), "size", "difference")
+    members = materialize(members.join(differences, ["lead", "doc"]).drop("lead"))
+    one = members.where("component <> usual").withColumnRenamed("doc", "a")
+    other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc", "component", "size", "difference")))
+    most = f"{apart} * (size + other_size) + 1e-9"
+    pairs = one.join(other, "key").where(
+        "component <> other_component and (other_component = usual or a < other_doc)"
+        f" and abs(size(difference) - size(other_difference)) <= {most}"
+        f" and size(difference) + size(other_difference) - 2 * size(array_intersect(difference, other_difference)) <= {most}"
+    )
+    return links.union(pairs.select("a", F.col("other_doc").alias("b")).distinct())
