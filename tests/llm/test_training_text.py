@@ -74,14 +74,35 @@ def test_dart_signatures_estimate_weighted_similarity():
     assert (found[0] == found[1]).mean() == pytest.approx(0.6, abs=0.04)
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+def similar_groups(texts):
+    """The groups of near duplicates, from comparing all pairs."""
     bags = {}
     for i, t, _ in texts:
         w = (t or "").split()
         bags[i] = Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) if w else Counter()
     links = [(a, b) for a, b in itertools.combinations(bags, 2) if bags[a] and bags[b] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()]
+    return classes(bags, links)
+
+
+def test_near_duplicates_match_all_pairs(spark, texts):
     got = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()}
-    assert got == classes(bags, links)
+    assert got == similar_groups(texts)
+
+
+def test_near_duplicates_link_texts_that_are_far_from_the_most_copied_one(spark):
+    rng = random.Random(8)
+    base = prose(rng, 120).split()
+    rows = []
+    for family in range(12):
+        places = rng.sample(range(120), 6)
+        for edits in (1, 1, 4, 5, 6) if family % 2 else (1, 2, 6):
+            words = list(base)
+            for place in places[:edits]:
+                words[place] = f"new{family}"
+            rows.append((len(rows), " ".join(words), "s"))
+    wanted = similar_groups(rows)
+    assert len(set(wanted.values())) > 2
+    assert {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()} == wanted
 
 
 def test_embedding_links_match_all_pairs(spark):
