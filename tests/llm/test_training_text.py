@@ -223,6 +223,16 @@ def test_language_model_base_and_context(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_from_every_text(spark):
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choice(WORDS) for _ in range(6)), "test" if i % 50 == 0 else "train") for i in range(16_000)]
+    scores = []
+    for first in (0, 1_000_000):  # which texts are used doesn't depend on their ids
+        docs = frame(spark, [(first + i, t, s) for i, (t, s) in enumerate(rows)])
+        scores.append([r.score for r in score_texts(docs, "source = 'test'").orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-3)
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://Shop.Example.com/en/1?q", "https://www.example.com/en/2#x", "x://a.net/fr/", "no scheme", None, "http://ads.org?x/y", "http://a.com"]
     labelled = [(f"http://ads{k}.org/win/{k}", True) for k in range(40)] + [(f"http://news{k}.org/read/{k}", False) for k in range(40)]
