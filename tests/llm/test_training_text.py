@@ -233,6 +233,18 @@ def test_language_model_learns_from_every_text(spark):
     assert scores[0] == pytest.approx(scores[1], abs=1e-3)
 
 
+def test_language_model_knows_which_word_follows(spark):
+    rng = random.Random(7)
+    words = [f"{w}{k}" for w in WORDS for k in range(10)]
+    rows = []
+    for i in range(400):
+        start = rng.randrange(len(words))
+        rows.append((i, " ".join(words[(start + k) % len(words)] for k in range(60)), "s"))
+    rows.append((400, " ".join(rng.sample(words, 60)), "s"))
+    got = {r.doc_id: r.score / r.n_tokens for r in score_texts(frame(spark, rows), "doc_id >= 390").collect()}
+    assert all(got[i] > -0.7 for i in range(390, 400)) and got[400] < -2
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://Shop.Example.com/en/1?q", "https://www.example.com/en/2#x", "x://a.net/fr/", "no scheme", None, "http://ads.org?x/y", "http://a.com"]
     labelled = [(f"http://ads{k}.org/win/{k}", True) for k in range(40)] + [(f"http://news{k}.org/read/{k}", False) for k in range(40)]
