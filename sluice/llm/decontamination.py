@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import numbered
+
 WINDOW = 10
 #: Words of benchmark items that tasks hold at once, about 100 MB.
 PART_WORDS = 250_000
@@ -111,6 +113,9 @@ def benchmark_hits(
     kind = texts.schema["doc"].dataType.simpleString()
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.encode(item_text_column, "UTF-8").alias("text")).where("text is not null")
     parts = int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * part_words) + 1
+    if parts > 1:
+        keyed = numbered(texts, "key")
+        texts, kind = keyed.select(F.col("key").alias("doc"), "text"), "long"
     found = []
     for k in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).distinct().orderBy("item", "text").collect()
@@ -122,12 +127,12 @@ def benchmark_hits(
         found.append(texts.mapInArrow(lambda b, w=shared: _match(w, b), f"doc {kind}, n_words long, hits array<struct<begin: long, end: long>>, items array<string>"))
     whole = found[0]
     if parts > 1:
-        whole = _united(found)
+        whole = keyed.select("key", "doc").join(_united(found).withColumnRenamed("doc", "key"), "key").drop("key")
     return whole.withColumnRenamed("doc", id_column)
 
 
 def _united(found: list[DataFrame]) -> DataFrame:
-    """Bring together what the parts of the benchmark found; rows with one id become one."""
+    """Bring together what the parts of the benchmark found in each row; ``doc`` is the row's own number."""
     every = found[0]
     for frame in found[1:]:
         every = every.union(frame)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -42,6 +43,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """Compute ``df`` once, with a different number for each row in ``column``."""
+    rows = df.withColumn(column, F.monotonically_increasing_id())
+    fixed = materialize(rows)
+    return rows.localCheckpoint() if fixed is rows else fixed
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, when the plan reads it several times.
 

@@ -158,6 +158,14 @@ def test_benchmark_hits_match_every_window(spark, texts, part_words):
         assert got[i] == (len(words), hit, sorted(names))
 
 
+@pytest.mark.parametrize("part_words", [250_000, 3])
+def test_benchmark_hits_keep_every_row(spark, part_words):
+    docs = frame(spark, [(None, "oak elm ash", "s"), (None, "fig", "s"), (4, "oak elm ash", "s"), (4, "oak elm ash", "s")])
+    items = spark.createDataFrame([("a", "oak elm"), ("b", "elm ash"), ("c", "yew bay box fir holly larch")], "item_id string, text string")
+    got = benchmark_hits(docs, items, part_words=part_words).collect()
+    assert sorted(((r.doc_id, r.n_words, list(r["items"])) for r in got), key=str) == [(4, 3, ["a", "b"])] * 2 + [(None, 1, []), (None, 3, ["a", "b"])]
+
+
 def test_shards_are_even_gapless_and_repeatable(spark, texts):
     docs = frame(spark, texts * 1 + [(1000 + k, "same text", "s1") for k in range(200)])
     rows = assign_shards(docs, shards=4).collect()
