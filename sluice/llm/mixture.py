@@ -106,12 +106,16 @@ class Mixture:
     driver sees.  The mix takes no document more than ``MAX_REPEATS`` times.  A
     document without words is never taken, and runs over the same documents
     agree.
+
+    ``key_column`` holds a number that no other row has.  Without one the rows
+    are numbered as they are read, and ``documents`` needs them in the same order.
     """
 
-    def __init__(self, docs: DataFrame, weights: Sequence[float] = WEIGHTS, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = 1):
+    def __init__(self, docs: DataFrame, weights: Sequence[float] = WEIGHTS, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = 1, key_column: str | None = None):
         self._columns = (id_column, text_column, source_column)
+        self._key = F.col(key_column) if key_column else F.monotonically_increasing_id()
         words = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
-        self._sized = materialize(docs.select(F.col(id_column).alias("doc"), F.col(source_column).cast("string").alias("source"), words.alias("n")))
+        self._sized = materialize(docs.select(self._key.alias("key"), F.col(id_column).alias("doc"), F.col(source_column).cast("string").alias("source"), words.alias("n")))
         sources = [r.asDict() for r in self._sized.groupBy("source").agg(F.sum("n").alias("size"), F.count("*").alias("rows")).collect()]
         sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
         shares = targets([r["size"] for r in sources], [weights[k % len(weights)] for k in range(len(sources))])
@@ -126,7 +130,7 @@ class Mixture:
         return self._sized.sparkSession.createDataFrame([tuple(r[c] for c in names) for r in rows], schema)
 
     def _pieces(self, shards: int, seed: int) -> DataFrame:
-        """``doc``, ``turn``, ``shard`` and the word range that each drawn block takes of each document."""
+        """``key``, ``turn``, ``shard`` and the word range that each drawn block takes of each document."""
         quotas = [-(-r["wanted"] // r["length"]) for r in self.targets]
         counts = draws(quotas, shards, seed)
         starts = np.cumsum(counts, axis=0) - counts
@@ -141,23 +145,23 @@ class Mixture:
         rows = sum(r["rows"] for r in self.targets)
         order = F.xxhash64("doc", F.lit(seed))
         docs = self._sized.join(places, F.col("n").isNotNull() & self._sized.source.eqNullSafe(places.source)).where("n > 0")
-        docs = docs.select("doc", "n", "place", "length", order.alias("order"), F.pmod(order, F.lit(rows // ROWS_PER_WINDOW + 1)).alias("window"))
+        docs = docs.select("key", "doc", "n", "place", "length", order.alias("order"), F.pmod(order, F.lit(rows // ROWS_PER_WINDOW + 1)).alias("window"))
         sums = docs.groupBy("place", "window").agg(F.sum("n").alias("words"))
         earlier = Window.partitionBy("place").orderBy("window").rowsBetween(Window.unboundedPreceding, -1)
         sums = sums.select("place", "window", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
-        inside = Window.partitionBy("place", "window").orderBy("order", "doc", "n").rowsBetween(Window.unboundedPreceding, -1)
+        inside = Window.partitionBy("place", "window").orderBy("order", "doc", "n", "key").rowsBetween(Window.unboundedPreceding, -1)
         docs = docs.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(sums, ["place", "window"])
         docs = docs.withColumn("begin", F.col("base") + F.col("inside"))
-        parts = docs.select("doc", "n", "place", "length", "begin", F.explode(F.expr("sequence(begin div length, (begin + n - 1) div length)")).alias("block"))
+        parts = docs.select("key", "n", "place", "length", "begin", F.explode(F.expr("sequence(begin div length, (begin + n - 1) div length)")).alias("block"))
         low, high = F.greatest(F.lit(0), F.expr("block * length - begin")), F.least("n", F.expr("block * length + words - begin"))
-        taken = parts.join(slots, ["place", "block"]).select("doc", "turn", "shard", low.alias("low"), high.alias("high"))
+        taken = parts.join(slots, ["place", "block"]).select("key", "turn", "shard", low.alias("low"), high.alias("high"))
         return taken.where("low < high")
 
     def taken(self) -> DataFrame:
         """Per input row: id, ``size``, ``source_size``, the source's ``target`` and ``taken``, all in words, repeats counted."""
-        sums = self._taken.groupBy("doc").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
+        sums = self._taken.groupBy("key").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
         places = self._frame(self.targets, "source string, size long, target double")
-        rows = self._sized.join(places.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).join(sums, "doc", "left")
+        rows = self._sized.join(places.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).join(sums, "key", "left")
         return rows.select(
             F.col("doc").alias(self._columns[0]), F.col("n").alias("size"), F.col("size").alias("source_size"), "target", F.coalesce("taken", F.lit(0)).alias("taken")
         )
@@ -168,11 +172,11 @@ class Mixture:
         A pass that takes a document whole leaves its text as it is; one that
         takes parts keeps their words and the white space after them.
         """
-        id_column, text_column, _ = self._columns
-        parts = self._taken.groupBy("doc", "turn").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("parts"), F.sum(F.col("high") - F.col("low")).alias("words"))
-        parts = parts.join(self._sized.select("doc", "n").distinct(), "doc").select(F.col("doc").alias("_doc"), F.when(F.col("words") < F.col("n"), F.col("parts")).alias("_parts"))
+        text_column = self._columns[1]
+        parts = self._taken.groupBy("key", "turn").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("parts"), F.sum(F.col("high") - F.col("low")).alias("words"))
+        parts = parts.join(self._sized.select("key", "n"), "key").select(F.col("key").alias("_key"), F.when(F.col("words") < F.col("n"), F.col("parts")).alias("_parts"))
         words = F.regexp_extract_all(text_column, F.lit(WORD_AND_SPACE), F.lit(0))
         cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, p.low.cast("int") + 1, (p.high - p.low).cast("int")))), "")
-        joined = docs.join(parts, docs[id_column] == F.col("_doc"))
-        text = F.when(F.col("_parts").isNull(), docs[text_column]).otherwise(cut)
-        return joined.select(*(text.alias(c) if c == text_column else docs[c] for c in docs.columns))
+        joined = docs.withColumn("_row", self._key).join(parts, F.col("_row") == F.col("_key"))
+        text = F.when(F.col("_parts").isNull(), F.col(text_column)).otherwise(cut)
+        return joined.select(*(text.alias(c) if c == text_column else F.col(c) for c in docs.columns))

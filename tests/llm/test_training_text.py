@@ -189,6 +189,13 @@ def test_mixture_reaches_its_targets(spark, texts):
     assert targets([10, 100, 10], [5, 2, 1]) == pytest.approx([30, 60, 30])
 
 
+def test_mixture_tells_rows_without_an_own_id_apart(spark):
+    docs = frame(spark, [(None if k % 2 else 7, f"text {k} of the source", "s") for k in range(40)])
+    mixture = Mixture(docs, block_words=10)
+    assert [(r["size"], r.taken) for r in mixture.taken().collect()] == [(5, 5)] * 40
+    assert sorted(r.text for r in mixture.documents(docs).collect()) == sorted(r.text for r in docs.collect())
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 100, 1025):
         index = np.arange(size)
