@@ -2,13 +2,16 @@
 
 Each stage takes the session, the documents that the stage before kept, and
 the folder of the tables, and returns documents with the same columns; the
-last adds where each document goes.  Between stages the documents are written
+last adds where each document goes.  The first numbers the rows in ``row_key``,
+by which later stages tell them apart, since ids may be missing or repeated;
+mixing, the last to need the numbers, drops them.  Between stages the documents are written
 as Parquet, so a stage that fails is repeated from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.llm.decontamination import benchmark_hits
 from sluice.llm.mixture import Mixture
@@ -21,26 +24,28 @@ from sluice.session import shared_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scores = toxicity_model(docs, table(spark, sf_dir, "labels")).scores(docs)
-    toxic = scores.where(f"score >= {TOXIC_FROM}").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    scores = toxicity_model(docs, table(spark, sf_dir, "labels")).scores(rows, id_column="row")
+    return scores.where(f"score < {TOXIC_FROM}").select("row.*", F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates(docs, id_column="row_key").join(docs.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.groupBy("class_id").agg(first.alias("first")).select("first.row_key")
+    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    leaks = benchmark_hits(docs, table(spark, sf_dir, "benchmark")).where("size(hits) > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_hits(docs, table(spark, sf_dir, "benchmark"), id_column="row_key").where("size(hits) > 0")
+    return docs.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often, and as far, as a mix of the sources to their weights takes them."""
-    return Mixture(docs).documents(docs)
+    return Mixture(docs, key_column="row_key").documents(docs).drop("row_key")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

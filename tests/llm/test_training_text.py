@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, drop_toxic
 from sluice.llm.boilerplate_lines import without_boilerplate
 from sluice.llm.components import components
 from sluice.llm.decontamination import benchmark_hits, fold_words
@@ -196,6 +197,23 @@ def test_mixture_tells_rows_without_an_own_id_apart(spark):
     assert sorted(r.text for r in mixture.documents(docs).collect()) == sorted(r.text for r in docs.collect())
 
 
+def test_pipeline_filters_rows_without_an_own_id(spark, tmp_path):
+    # The insults are made up for the test.
+    rng = random.Random(11)
+    bad = " grobnik flurgish snorbler"
+    rows = [(i, prose(rng, 40) + (bad if i % 5 == 0 else ""), "s") for i in range(200)]
+    leak, copy = prose(rng, 30), prose(rng, 30)
+    rows += [(None, prose(rng, 40) + bad, "s"), (None, leak, "s"), (None, copy, "s"), (None, copy, "s"), (300, rows[1][1], "s"), (1, rows[1][1], "s")]
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("a", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, rows)
+    for number, stage in enumerate((drop_toxic, drop_near_duplicates, drop_benchmark_leaks)):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    left = [(r.doc_id, r.text) for r in docs.collect()]
+    assert sorted(left, key=str) == sorted([(i, t) for i, t, _ in rows[:200] if i % 5] + [(None, copy)], key=str)
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 100, 1025):
         index = np.arange(size)
