@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often, and as far, as a mix of the sources to their weights takes them."""
-    return Mixture(docs, key_column="row_key").documents(docs).drop("row_key")
+    """The whole documents, as often as a mix of the sources to their weights takes them."""
+    return Mixture(docs, whole=True, key_column="row_key").documents(docs).drop("row_key")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,12 +107,16 @@ class Mixture:
     document without words is never taken, and runs over the same documents
     agree.
 
+    With ``whole`` a drawn block brings the documents that start in it, each
+    from its first word to its last; the targets are then met as far as the
+    sizes of the documents allow.  Otherwise it brings exactly its own words.
+
     ``key_column`` holds a number that no other row has.  Without one the rows
     are numbered as they are read, and ``documents`` needs them in the same order.
     """
 
-    def __init__(self, docs: DataFrame, weights: Sequence[float] = WEIGHTS, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = 1, key_column: str | None = None):
-        self._columns = (id_column, text_column, source_column)
+    def __init__(self, docs: DataFrame, weights: Sequence[float] = WEIGHTS, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = 1, whole: bool = False, key_column: str | None = None):
+        self._columns, self._whole = (id_column, text_column, source_column), whole
         self._key = F.col(key_column) if key_column else F.monotonically_increasing_id()
         words = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
         self._sized = materialize(docs.select(self._key.alias("key"), F.col(id_column).alias("doc"), F.col(source_column).cast("string").alias("source"), words.alias("n")))
@@ -152,6 +156,9 @@ class Mixture:
         inside = Window.partitionBy("place", "window").orderBy("order", "doc", "n", "key").rowsBetween(Window.unboundedPreceding, -1)
         docs = docs.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(sums, ["place", "window"])
         docs = docs.withColumn("begin", F.col("base") + F.col("inside"))
+        if self._whole:
+            starts = docs.select("key", "n", "place", F.expr("begin div length").alias("block"))
+            return starts.join(slots, ["place", "block"]).select("key", "turn", "shard", F.lit(0).cast("long").alias("low"), F.col("n").alias("high"))
         parts = docs.select("key", "n", "place", "length", "begin", F.explode(F.expr("sequence(begin div length, (begin + n - 1) div length)")).alias("block"))
         low, high = F.greatest(F.lit(0), F.expr("block * length - begin")), F.least("n", F.expr("block * length + words - begin"))
         taken = parts.join(slots, ["place", "block"]).select("key", "turn", "shard", low.alias("low"), high.alias("high"))

@@ -190,6 +190,14 @@ def test_mixture_reaches_its_targets(spark, texts):
     assert targets([10, 100, 10], [5, 2, 1]) == pytest.approx([30, 60, 30])
 
 
+def test_mixture_keeps_texts_whole(spark, texts):
+    docs = frame(spark, texts).withColumn("key", F.monotonically_increasing_id())
+    mixture = Mixture(docs, block_words=50, whole=True, key_column="key")
+    mixed, known = mixture.documents(docs).collect(), {i: t for i, t, _ in texts}
+    assert mixed and all(r.text == known[r.doc_id] for r in mixed)
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in mixture.taken().collect())
+
+
 def test_mixture_tells_rows_without_an_own_id_apart(spark):
     docs = frame(spark, [(None if k % 2 else 7, f"text {k} of the source", "s") for k in range(40)])
     mixture = Mixture(docs, block_words=10)
