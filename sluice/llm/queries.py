@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.boilerplate_lines import without_boilerplate
@@ -11,6 +11,11 @@ from sluice.llm.embedding_links import embedding_links
 from sluice.llm.language_model import score_texts
 from sluice.llm.mixture import Mixture
 from sluice.llm.near_duplicates import near_duplicates
+from sluice.llm.periodic_runs import periodic_runs
+from sluice.llm.personal_data import KINDS, find_personal_data
+from sluice.llm.personal_data import train as train_chain
+from sluice.llm.personal_data_lines import labelled_lines
+from sluice.llm.ranked_search import ranked_documents
 from sluice.llm.repeated_passages import without_repeats
 from sluice.llm.shards import assign_shards
 from sluice.llm.toxicity import TOXIC_FROM, ToxicityModel, train
@@ -101,3 +106,32 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the usual notations, and all spans."""
+    lines = spark.createDataFrame(labelled_lines(), "text string, spans array<struct<kind: string, start: int, end: int>>")
+    found = find_personal_data(table(spark, folder, "documents"), train_chain(lines))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    usual = F.filter("spans", lambda s: s.usual)
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.usual and s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(usual), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one that repeats most, and digests of all runs and of the text without repeats."""
+    runs = periodic_runs(docs)
+    most = F.array_min(F.transform("runs", lambda r: F.struct((-r.length / r.period).alias("order"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return runs.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )

@@ -61,11 +61,14 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words between spaces, tabs and line ends, each with a 64-bit hash of its bytes."""
+def split_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACES) -> Words:
+    """Words between spaces, tabs and line ends, each with a 64-bit hash of its bytes.
+
+    ``gaps`` may name other bytes (256 flags) as those between words.
+    """
     size = len(data)
     gap = np.ones(size + 2, dtype=bool)
-    np.take(_SPACES, data, out=gap[1:-1])
+    np.take(gaps, data, out=gap[1:-1])
     edge = np.zeros(size + 1, dtype=bool)
     edge[offsets] = True
     word = ~gap[1:-1]
