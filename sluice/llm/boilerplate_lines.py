@@ -47,14 +47,17 @@ def without_boilerplate(
     Returns the id, ``n_lines`` (blank ones included), ``n_removed`` and
     ``text`` (the remaining lines, unchanged and in order), one row per input
     row.  A null text has no lines and stays null; a document of boilerplate
-    alone becomes empty.  Documents without a site lose boilerplate lines too.
+    alone becomes empty.  Documents without a site or an id lose boilerplate
+    lines too.
     """
-    source = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"), F.col(site_column).alias("site"))
+    # Rows are told apart by id and text, as ids may be missing; rows equal in both lose the same lines.
+    row = F.xxhash64(id_column, text_column), F.xxhash64(text_column, id_column)
+    source = docs.select(F.col(id_column).alias("doc"), row[0].alias("r1"), row[1].alias("r2"), F.col(text_column).alias("text"), F.col(site_column).alias("site"))
     h1, h2 = _line_keys(F.col("line"))
-    lines = source.select("doc", F.explode(F.split("text", "\n")).alias("line")).select("doc", h1.alias("h1"), h2.alias("h2"))
-    found = lines.join(boilerplate(source, "text", "site", min_sites), ["h1", "h2"]).groupBy("doc").agg(F.collect_set("h1").alias("drop"))
+    lines = source.select("r1", "r2", F.explode(F.split("text", "\n")).alias("line")).select("r1", "r2", h1.alias("h1"), h2.alias("h2"))
+    found = lines.join(boilerplate(source, "text", "site", min_sites), ["h1", "h2"]).groupBy("r1", "r2").agg(F.collect_set("h1").alias("drop"))
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("drop", F.xxhash64(F.trim(x))))
-    joined = source.drop("site").join(found, "doc", "left")
+    joined = source.drop("site").join(found, ["r1", "r2"], "left")
     whole = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long")
     cleaned = joined.select("doc", whole.alias("n_lines"), F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"), F.when(F.col("drop").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(kept)).cast("long").alias("n_removed"))
     return cleaned.select(F.col("doc").alias(id_column), "n_lines", "n_removed", "text")

@@ -124,8 +124,9 @@ def embedding_links(
     infinite component; vectors of different lengths never link.  Equal
     vectors are compared once and counted as often as they occur.
     """
+    part = F.when(F.col(part_column).isNotNull(), F.xxhash64(part_column))  # parts may be of any type
     source = vectors.select(
-        F.col(id_column).alias("vec"), F.col(part_column).cast("long").alias("part"), F.col(vector_column).alias("vector")
+        F.col(id_column).alias("vec"), part.alias("part"), F.col(vector_column).alias("vector")
     )
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     source = source.withColumn("sound", F.coalesce(sound & F.col("vec").isNotNull() & F.col("part").isNotNull(), F.lit(False)))

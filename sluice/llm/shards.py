@@ -6,8 +6,8 @@ of its load with the shard's remaining capacity is highest.
 
 Only a bounded table of loads is packed on the driver: groups above 1/4096 of
 the whole are items of their own, the others are bundled by hash into 8192
-items, and a group above a quarter of a shard is cut into pieces, since no
-single shard could hold it in balance.
+items, and only a group larger than a whole shard is cut into pieces, since no
+shard could hold it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from sluice.session import materialize
 
 SHARDS = 24
 WORD = r"[^\x20\x09-\x0D]+"
-OWN_ITEM, BUNDLES, PIECES, SPLIT_ABOVE = 1 / 4096, 8192, 256, 0.25
+OWN_ITEM, BUNDLES, PIECES, SPLIT_ABOVE = 1 / 4096, 8192, 256, 1
 ROWS_PER_WINDOW = 100_000
 LOADS = ["bytes", "words", "rows"]
 
@@ -41,7 +41,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_i
 
     Shards count from 0; ``slot`` numbers the documents of a shard from 0
     without gaps, in the same order on every run.  A null text counts as no
-    bytes and no words; null texts form one group, as do empty ones.  Columns
+    bytes and no words; null texts form one group, as do empty ones.  A
+    group stays in one shard unless it has more than a shard's share of all
+    bytes, words or rows.  Columns
     of the input with the names of the new ones are replaced.
     """
     keep = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]

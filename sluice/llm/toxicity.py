@@ -1,8 +1,8 @@
 """Toxicity scores from weak supervision.
 
-Terms (words and word stems) that toxic texts use far more than others are
-dealt to a panel of lexicon voters, joined by voters for writing patterns such
-as shouting.  A generative label model estimates, from how the votes agree,
+Voters are lists of insulting words, one for each kind of insult, writing
+patterns such as shouting, and a panel that shares out the terms (words and word
+stems) that texts labelled as toxic use far more than others.  A generative label model estimates, from how the votes agree,
 how often each voter fires on toxic and on clean texts, discounts voters that
 repeat each other, and gives every training text a probability.  A linear
 classifier on the terms learns these probabilities and scores all documents.
@@ -34,9 +34,15 @@ VOTERS = 16
 TOXIC_FROM = 0.7
 
 PATTERNS = {
-    "shouting": r"\b[A-Z]{4,}(\s+[A-Z]{4,}){2,}",
+    "shouting": r"\b[A-Z]{4,}(\s+[A-Z]{4,}){2}",
     "masked word": r"\b[A-Za-z]+[*#@$]{2,}[A-Za-z]*",
     "heaped marks": r"[!?]{3,}",
+    "called stupid": r"(?i)\b(idiots?|morons?|stupid|dumb(ass)?|fools?|imbeciles?|cretins?|dunces?|halfwits?|brainless)\b",
+    "called worthless": r"(?i)\b(worthless|losers?|pathetic|useless|failures?|nobod(y|ies)|good-for-nothing|wimps?)\b",
+    "called vile": r"(?i)\b(scum(bags?)?|trash|garbage|filth(y)?|vermin|parasites?|pigs?|rats?|maggots?|sewer)\b",
+    "contempt": r"(?i)\b(disgust(ing)?|disgrace|despise|hate|loathe|revolting|repulsive|sickening|vile|nasty)\b",
+    "mockery": r"(?i)\b(clowns?|jokers?|freaks?|weirdos?|creeps?|laughing-stock|buffoons?|jerks?)\b",
+    "threat": r"(?i)\b(kill|die|hurt|burn|beat|smash|destroy|rot)\s+(you|him|her|them|yourself|in hell)\b",
     "direct address": r"(?i)\b(you|your)\s+(are|re|all)\s+(a|an|the|so|such)\b",
 }
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, drop_toxic
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, drop_toxic, run
 from sluice.llm.boilerplate_lines import without_boilerplate
 from sluice.llm.components import components
 from sluice.llm.decontamination import benchmark_hits, fold_words
@@ -68,6 +68,12 @@ def test_components_match_union_find(spark):
     assert got == {i: least for i, least in classes({x for link in links for x in link}, links).items() if i != least}
 
 
+def test_vectors_link_within_labels_of_text(spark):
+    rows = [(k, "ab"[k % 2], [1.0, k / 1000, 0.0]) for k in range(6)] + [(9, None, [1.0, 0.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()}
+    assert got == {**{k: (2, k % 2) for k in range(6)}, 9: (0, 9)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     codes = np.arange(1, 201, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     weights = np.concatenate([np.full(200, 1.5), np.full(200, 2.5)])
@@ -222,12 +228,49 @@ def test_pipeline_filters_rows_without_an_own_id(spark, tmp_path):
     assert sorted(left, key=str) == sorted([(i, t) for i, t, _ in rows[:200] if i % 5] + [(None, copy)], key=str)
 
 
+def test_pipeline_runs_whole_whatever_the_columns_are_called(spark, tmp_path):
+    # The insults are made up for the test.
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 40) + (" grobnik flurgish snorbler" if i % 5 == 0 else ""), "ab"[i % 2], i, "x") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, row_key int, Row_key_ string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("a", prose(rng, 20))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    placed = run(spark, str(tmp_path))
+    assert placed.columns == ["doc_id", "text", "source", "row_key", "Row_key_", "size", "shard", "slot"]
+    placed, clean = placed.collect(), {i: t for i, t, *_ in rows if i % 5}
+    taken = Counter(r.source for r in placed)
+    assert all(r.text == clean[r.doc_id] and r.row_key == r.doc_id for r in placed)
+    assert taken["a"] > taken["b"] > 0  # weights 5 and 2, in blocks of 2,048 words
+    for shard, size in Counter(r.shard for r in placed).items():
+        assert sorted(r.slot for r in placed if r.shard == shard) == list(range(size))
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 100, 1025):
         index = np.arange(size)
         assert sorted(permuted(index, np.full(size, size), np.full(size, 7, np.uint64))) == index.tolist()
 
 
+def test_equal_texts_share_a_shard_and_shards_are_even(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, rng.randint(20, 60)), "s") for i in range(3_000)]
+    large = prose(rng, 7_000)  # two of them fill four fifths of a shard
+    rows += [(5_000 + i, large, "s") for i in range(2)] + [(6_000 + i, rows[0][1], "s") for i in range(40)]
+    placed = assign_shards(frame(spark, rows), shards=8).collect()
+    for text in (large, rows[0][1]):
+        assert len({r.shard for r in placed if r.text == text}) == 1
+    sizes = Counter()
+    for r in placed:
+        assert r["size"] == len(r.text) + 8
+        sizes[r.shard] += r["size"]
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
+def test_boilerplate_goes_from_rows_without_an_id(spark):
+    rows = [(None if i % 2 else 7, f"own {i}\nmenu", f"site{i % 6}") for i in range(30)]
+    assert sorted(r.text for r in without_boilerplate(frame(spark, rows), min_sites=5).collect()) == sorted(f"own {i}" for i in range(30))
+
+
 def test_boilerplate_needs_enough_sites(spark):
     rows = [(i, f"own {i}\n menu \n\nlocal", f"site{i % 6}") for i in range(60)]
     rows += [(100 + i, f"notice\nown {100 + i}", f"site{i % 4}") for i in range(40)] + [(900, None, "a"), (901, "menu", None)]
@@ -249,6 +292,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert train(frame(spark, rows), labels.limit(0)).scores(frame(spark, rows)).where("score > 0.1").count() == 0
 
 
+def test_long_shouting_text_is_scored(spark):
+    rows = [(i, "SHOUTING WORDS " * 15_000 if i % 2 else "calm words", "s") for i in range(8)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, toxic int")
+    assert train(frame(spark, rows), labels).scores(frame(spark, rows)).count() == 8
+
+
 def test_language_model_base_and_context(spark):
     rng = random.Random(6)
     halves = WORDS[:10], WORDS[10:]
@@ -300,6 +349,7 @@ def test_url_rules_and_classifier(spark):
 
 def test_empty_tables(spark):
     none = frame(spark, [])
+    assert train(none, spark.createDataFrame([], "doc_id long, toxic int")).scores(none).count() == 0
     for found in (near_duplicates(none), without_repeats(none), assign_shards(none), Mixture(none).taken(), without_boilerplate(none), score_texts(none, "false"), embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))):
         assert found.count() == 0
     assert benchmark_hits(none, spark.createDataFrame([], "item_id string, text string")).where(F.lit(True)).count() == 0
