@@ -26,12 +26,16 @@ LOADS = ["bytes", "words", "rows"]
 
 
 def pack(loads: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each item; ``loads`` has one row per item and one column per kind of load."""
+    """The shard of each item; ``loads`` has one row per item and one column per kind of load.
+
+    The first kind comes first: an item only goes where it fits, or else where most of it is left.
+    """
     loads = loads / np.maximum(loads.sum(axis=0), 1)
     left = np.full((shards, loads.shape[1]), 1 / shards)
     out = np.zeros(len(loads), dtype=np.int64)
     for k in np.argsort(-loads.max(axis=1), kind="stable"):
-        out[k] = np.argmax(left @ loads[k])
+        fits = left[:, 0] >= loads[k, 0]
+        out[k] = np.argmax(np.where(fits, left @ loads[k], -np.inf) if fits.any() else left[:, 0])
         left[out[k]] -= loads[k]
     return out
 
