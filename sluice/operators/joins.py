@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import floor_ms
@@ -84,3 +84,38 @@ def lookup_join(
     small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     side = F.broadcast(dim) if small else dim
     return df.join(side, key, "left")
+
+
+def asof_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_ms: str, right_ms: str,
+    right_order: Sequence[str], cell_ms: int, out: str = "last",
+) -> DataFrame:
+    """Give each ``left`` row the ``right`` row of its keys in force at its time, as a struct ``out``.
+
+    That is the one with the largest ``right_ms`` not after ``left_ms``, ties
+    going to the largest ``right_order``; ``out`` is null where there is none.
+    Times and keys must not be null.
+
+    Both sides are stacked and sorted inside cells of ``cell_ms``, and the last
+    ``right`` row of every cell is carried to the next ones, so no pairs are
+    made and a hot key is spread over its cells.
+    """
+    rows = F.struct(*[F.col(c) for c in right.columns])
+    nothing = F.lit(None).cast(right.select(rows.alias("r")).schema["r"].dataType)
+    kept = F.struct(*[F.col(c) for c in left.columns])
+    empty = F.lit(None).cast(left.select(kept.alias("l")).schema["l"].dataType)
+    place: list[Column] = [F.col(c).alias(f"_o{k}") for k, c in enumerate(right_order)]
+    void = [F.lit(None).cast(right.schema[c].dataType).alias(f"_o{k}") for k, c in enumerate(right_order)]
+    both = left.select(*keys, F.col(left_ms).alias("_ms"), F.lit(1).alias("_side"), *void, kept.alias("_left"), nothing.alias("_right"))
+    both = both.union(right.select(*keys, F.col(right_ms).alias("_ms"), F.lit(0).alias("_side"), *place, empty.alias("_left"), rows.alias("_right")))
+    both = both.withColumn("_cell", floor_ms(F.col("_ms"), cell_ms))
+
+    order = ["_ms", "_side", *(f"_o{k}" for k in range(len(right_order)))]
+    lasts = both.where("_side = 0").groupBy(*keys, "_cell").agg(F.max_by("_right", F.struct(*order)).alias("_end"))
+    # Cells without a right row need the carried one too.
+    cells = both.select(*keys, "_cell").distinct().join(lasts, [*keys, "_cell"], "left")
+    earlier = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.select(*keys, "_cell", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    inside = Window.partitionBy(*keys, "_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_found", F.last("_right", ignorenulls=True).over(inside)).where("_side = 1")
+    return found.join(cells, [*keys, "_cell"]).select("_left.*", F.coalesce("_found", "_carried").alias(out))

@@ -34,24 +34,32 @@ def order_buckets(
     """A bucket number in ``[0, max_buckets)`` that never decreases along the
     numeric ordering key.
 
-    One aggregate pass over ``df`` reads ``key``'s range and the row count; the
-    range is cut into at most ``max_buckets`` equal-width pieces sized for
-    about ``rows_per_bucket`` rows each.  The returned expression buckets
-    ``bucket_key`` (default ``key``); values outside the measured range go to
-    the first or last bucket, so the bucket count stays bounded even when the
-    range comes from a cheaper proxy column.  Equal keys always share a bucket.
+    A first pass over ``df`` counts its rows; where they need more than one
+    bucket, a second finds the keys that cut them into equal parts of about
+    ``rows_per_bucket`` rows, however unevenly the keys are spread.  The
+    returned expression buckets ``bucket_key`` (default ``key``); values beyond
+    the measured ones go to the first or last bucket, so the bucket count stays
+    bounded even when the keys come from a cheaper proxy column.  Equal keys
+    always share a bucket, as do null ones.
     """
-    st = df.agg(
-        F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if st is None or st["lo"] is None:
+    rows = df.where(key.isNotNull()).count()
+    buckets = min(max_buckets, max(1, math.ceil(rows / max(1, rows_per_bucket))))
+    if buckets == 1:
         return F.lit(0).cast("long")
-    lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
-    buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    rel = (key if bucket_key is None else bucket_key).cast("long") - F.lit(lo)
-    raw = ((rel - F.pmod(rel, F.lit(width))) / F.lit(width)).cast("long")
-    return F.least(F.greatest(raw, F.lit(0).cast("long")), F.lit(buckets - 1).cast("long"))
+    # Ranks are off by a quarter of a bucket at most.
+    shares = [k / buckets for k in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(key.cast("long"), shares, max(10_000, 4 * buckets))).first()[0]
+    return _cuts_up_to((key if bucket_key is None else bucket_key).cast("long"), sorted(set(cuts)))
+
+
+def _cuts_up_to(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, by binary search."""
+    table = F.array(*[F.lit(c).cast("long") for c in cuts]) if len(cuts) < 100 else F.from_json(F.lit(str(cuts)), "array<bigint>")
+    steps = F.array(*[F.lit(1 << k).cast("long") for k in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0).cast("long"),
+        lambda found, step: F.when((found + step <= len(cuts)) & (F.get(table, (found + step - 1).cast("int")) <= value), found + step).otherwise(found),
+    )
 
 
 def running_max(

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import events, logins, scores, sets, shop, students, telemetry, ticks, trades, words
+from sluice.plans import events, logins, scores, sets, shop, students, telemetry, ticks, trades, vehicles, words
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [ticks, scores, trades, words, telemetry, logins, students, shop, sets, events]
+_MODULES = [ticks, scores, trades, words, telemetry, vehicles, logins, students, shop, sets, events]
 
 
 def queries() -> dict[str, Query]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import floor_ms
-from sluice.operators.joins import window_cogroup, window_join, with_window
+from sluice.operators.joins import asof_join, window_cogroup, window_join, with_window
 from sluice.plans.feeds import market_lines
 from sluice.session import ensure_utc
 
@@ -26,6 +26,8 @@ QUERIES = (
     "trade_snapshot_full_match",
     "trade_snapshot_cogroup",
     "trade_snapshot_spread_hourly",
+    "trade_last_snapshot",
+    "trade_hour_bars",
 )
 
 
@@ -45,6 +47,7 @@ def _sides(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
         F.col("time_text").alias("md_time"),
         F.col("value").alias("md_value"),
         F.col("seq").alias("md_seq"),
+        F.col("event_ms").alias("md_ms"),
     )
     return trades, snaps
 
@@ -81,7 +84,7 @@ def snapshots_without_trade(spark: SparkSession, base: str) -> DataFrame:
 def trade_snapshot_full_match(spark: SparkSession, base: str) -> DataFrame:
     """Matched pairs plus unmatched trades and snapshots, from one full outer join."""
     trades, snaps = _sides(spark, base)
-    j = window_join(trades.drop("tx_ms"), snaps, ["code"], "full")
+    j = window_join(trades.drop("tx_ms"), snaps.drop("md_ms"), ["code"], "full")
     kind = (
         F.when(F.col("tx_seq").isNotNull() & F.col("md_seq").isNotNull(), F.lit(INNER))
         .when(F.col("md_seq").isNull(), F.lit(LEFT_ONLY))
@@ -133,6 +136,27 @@ def trade_snapshot_spread_hourly(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def trade_last_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Each trade with the latest snapshot of its code at or before the trade, however old."""
+    trades, snaps = _sides(spark, base)
+    snaps = snaps.drop("window_start_ms")
+    found = asof_join(trades, snaps, ["code"], "tx_ms", "md_ms", ["md_seq"], HOUR_MS)
+    return found.select(
+        "tx_seq", "code", "tx_time", "tx_value", "last.md_seq", "last.md_time", "last.md_value",
+        (F.col("tx_ms") - F.col("last.md_ms")).alias("age_ms"),
+    )
+
+
+def trade_hour_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Opening, highest, lowest and closing price per code and hour, with the close of the code's bar before."""
+    trades = market_lines(spark, base, "trade_lines").withColumn("at", F.struct("event_ms", "seq"))
+    bars = trades.groupBy("code", floor_ms(F.col("event_ms"), HOUR_MS).alias("hour_start_ms")).agg(
+        F.min_by("value", "at").alias("open"), F.max("value").alias("high"), F.min("value").alias("low"),
+        F.max_by("value", "at").alias("close"), F.count(F.lit(1)).alias("n_trades"),
+    )
+    return bars.withColumn("prev_close", F.lag("close").over(Window.partitionBy("code").orderBy("hour_start_ms")))
+
+
 _SIDES = """
 WITH tp AS (SELECT seq, string_split(payload, ',') AS f FROM trade_lines),
 sp AS (SELECT seq, string_split(payload, ',') AS f FROM snapshot_lines),
@@ -193,3 +217,18 @@ SELECT t.code, tx_ms - tx_ms % 3600000 AS hour_start_ms, count(*) AS n_pairs, co
        max(abs(tx_value - md_value)) AS max_abs_spread
 FROM t JOIN s ON t.code = s.code AND t.w = s.w GROUP BY 1, 2
 """
+
+TRADE_LAST_SNAPSHOT_SQL = _SIDES + """
+SELECT tx_seq, trades.code, tx_time, tx_value, m.md_seq, m.md_time, m.md_value, tx_ms - m.md_ms AS age_ms
+FROM trades LEFT JOIN LATERAL (
+  SELECT * FROM snaps WHERE snaps.code = trades.code AND md_ms <= tx_ms ORDER BY md_ms DESC, md_seq DESC LIMIT 1) m ON true
+"""
+
+TRADE_HOUR_BARS_SQL = _SIDES + """,
+bars AS (
+  SELECT code, tx_ms - tx_ms % 3600000 AS hour_start_ms, arg_min(tx_value, (tx_ms, tx_seq)) AS open, max(tx_value) AS high,
+         min(tx_value) AS low, arg_max(tx_value, (tx_ms, tx_seq)) AS close, count(*) AS n_trades
+  FROM trades GROUP BY 1, 2
+)
+SELECT *, lag(close) OVER (PARTITION BY code ORDER BY hour_start_ms) AS prev_close FROM bars
+"""
