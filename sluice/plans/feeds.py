@@ -216,6 +216,16 @@ def login_lines(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def login_line_reason(payload: F.Column) -> F.Column:
+    """First broken rule of a delimited login: ``null``, ``fields`` or ``id`` (null if none)."""
+    parts = split_fields(payload)
+    return (
+        F.when(payload.isNull(), F.lit("null"))
+        .when(F.size(parts) < 5, F.lit("fields"))
+        .when(~is_digits(field(parts, 1)), F.lit("id"))
+    )
+
+
 # --- students ------------------------------------------------------------
 
 def students(spark: SparkSession, base: str) -> DataFrame:

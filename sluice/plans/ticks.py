@@ -15,6 +15,7 @@ from sluice.operators.lateness import LATE, ON_TIME, REFIRE, tag_lateness, water
 from sluice.operators.windows import count_trigger, window_summary
 from sluice.plans.feeds import ticks
 from sluice.session import ensure_utc
+from sluice.sinks.messages import published
 from sluice.sources import read_table
 
 # Window sizes, out-of-order allowance and grace, in milliseconds; every tenth row fires.
@@ -117,7 +118,7 @@ def message_rate(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("window_start_ms")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return per_second.withColumn(
+    lines = per_second.withColumn(
         "message",
         F.concat(
             F.lit("time:"),
@@ -126,6 +127,7 @@ def message_rate(spark: SparkSession, base: str) -> DataFrame:
             F.col("n").cast("string"),
         ),
     )
+    return published(spark, "message-rate", lines, F.col("window_start_ms"), F.col("message"))
 
 
 def tick_count_trigger(spark: SparkSession, base: str) -> DataFrame:

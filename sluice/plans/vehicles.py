@@ -16,7 +16,7 @@ from sluice.plans.telemetry import _FIELDS, HOUR_MS, accepted_readings
 # A longer silence ends a trip.
 TRIP_GAP_MS = 1_800_000
 
-QUERIES = ("vehicle_trips", "vehicles_on_road_hourly", "telemetry_alerts")
+QUERIES = ("vehicle_trips", "vehicles_on_road_hourly")
 
 
 @dataclass(frozen=True)
@@ -91,11 +91,6 @@ def alerts(watched: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_alerts(spark: SparkSession, base: str, rules: Sequence[Rule] = ALERT_RULES) -> DataFrame:
-    """Every alert that the rules give over the whole topic."""
-    return alerts(rule_readings(accepted_readings(spark, base, [*ARRIVAL, "vin", "signal_name", "value", "event_ms"]), rules))
-
-
 VEHICLE_TRIPS_SQL = _FIELDS + """,
 marked AS (
   SELECT *, CASE WHEN event_ms - lag(event_ms) OVER w <= 1800000 THEN 0 ELSE 1 END AS opens
@@ -128,19 +123,3 @@ SELECT h AS hour_start_ms, count(DISTINCT vin) AS n_vehicles,
        sum(b - a + 1)::BIGINT AS vehicle_ms
 FROM parts GROUP BY h
 """
-
-TELEMETRY_ALERTS_SQL = _FIELDS + """,
-watched AS (
-  SELECT 'cell_hot' AS rule, *, value > 215 AS hit FROM readings WHERE signal_name = 'BMU_CellTmax'
-  UNION ALL SELECT 'pack_low', *, value < 1 FROM readings WHERE signal_name = 'BMU_PackVolt'
-),
-placed AS (
-  SELECT *, row_number() OVER (PARTITION BY rule, vin ORDER BY event_ms, broker_ts, topic_part, msg_offset)
-          - row_number() OVER (PARTITION BY rule, vin, hit ORDER BY event_ms, broker_ts, topic_part, msg_offset) AS run
-  FROM watched
-)
-SELECT rule, vin, arg_min(topic_part, (event_ms, broker_ts, topic_part, msg_offset)) AS topic_part,
-       arg_min(msg_offset, (event_ms, broker_ts, topic_part, msg_offset)) AS msg_offset,
-       min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS n_readings, min(value) AS min_value, max(value) AS max_value
-FROM placed WHERE hit GROUP BY rule, vin, run
-"""

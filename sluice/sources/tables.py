@@ -46,3 +46,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base, name))
+
+
+def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` as a stream: its files now, and those that are added later."""
+    schema = SCHEMAS.get(name) or spark.read.parquet(table_path(base, name)).schema
+    # A pattern fits a table of one file as well as a folder of them.
+    return spark.readStream.schema(schema).parquet(table_path(base, name) + "*")

@@ -55,6 +55,7 @@ def tick_lateness_stream(
     every: str | None = None,
     available_now: bool = False,
     parse: Callable[[DataFrame], DataFrame] = parse_ticks,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataStreamWriter:
     """Tag every valid line of a ``seq, payload`` stream with its lateness status.
 
@@ -62,6 +63,7 @@ def tick_lateness_stream(
     (ticks by default; :func:`sluice.plans.feeds.parse_scores` for scores).
     Micro-batches must arrive in ``seq`` order (a later batch holds later
     lines), which is how a line feed or an ordered landing folder is read.
+    ``then`` is called with the tagged rows of every batch and its number.
     """
     tagged = AppendStore(os.path.join(root, "tagged"))
     late_rows = AppendStore(os.path.join(root, "late_rows"))
@@ -76,6 +78,8 @@ def tick_lateness_stream(
         out = tag_lateness(rows, "event_ms", ["seq"], window_ms, delay_ms, grace_ms, prior_max=prior).persist()
         try:
             tagged.write_batch(out, batch_id)
+            if then is not None:
+                then(out, batch_id)
             # The late-data output: late rows as they arrived, plus the watermark they missed.
             late_rows.write_batch(out.where(F.col("status") == LATE).drop("status", "window_start_ms", "window_end_ms"), batch_id)
             invalid.write_batch(batch.join(rows.select("seq"), "seq", "left_anti"), batch_id)
