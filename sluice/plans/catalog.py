@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import events, live, loads, logins, scores, sets, shop, students, telemetry, ticks, trades, vehicles, words
+from sluice.plans import events, live, loads, login_trends, logins, scores, sets, shop, students, telemetry, ticks, trades, vehicles, words
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [ticks, scores, trades, words, telemetry, vehicles, logins, students, shop, sets, events, live, loads]
+_MODULES = [ticks, scores, trades, words, telemetry, vehicles, logins, students, shop, sets, events, live, loads, login_trends]
 
 
 def queries() -> dict[str, Query]:

@@ -7,14 +7,17 @@ per-row watermark of :mod:`sluice.operators.lateness`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import format_utc_second
 from sluice.operators.lateness import LATE, ON_TIME, REFIRE, tag_lateness, watermark_trace
+from sluice.operators.quantiles import count_below
 from sluice.operators.windows import count_trigger, window_summary
 from sluice.plans.feeds import ticks
-from sluice.session import ensure_utc
+from sluice.session import ensure_utc, materialize
 from sluice.sinks.messages import published
 from sluice.sources import read_table
 
@@ -25,6 +28,8 @@ GRACE_MS = 2_000
 RATE_WINDOW_MS = 1_000
 TRIGGER_WINDOW_MS = 10_000
 TRIGGER_EVERY = 10
+# Late rows per 10,000 that may be tolerated.
+TOLERATED = (0, 10, 100, 500)
 
 
 QUERIES = (
@@ -36,6 +41,7 @@ QUERIES = (
     "tick_window_refires",
     "message_rate",
     "tick_count_trigger",
+    "lateness_allowance",
 )
 
 
@@ -136,6 +142,22 @@ def tick_count_trigger(spark: SparkSession, base: str) -> DataFrame:
     return count_trigger(ticks(spark, base), ["key"], "event_ms", TRIGGER_WINDOW_MS, TRIGGER_EVERY, "seq")
 
 
+def lateness_allowance(spark: SparkSession, base: str, tolerated: Sequence[int] = TOLERATED) -> DataFrame:
+    """For each tolerated number of late rows per 10,000, the smallest out-of-order allowance that keeps to it.
+
+    Every row is on time from some allowance on, so the answer is an order
+    statistic of these numbers and no allowance needs a trial of its own.
+    """
+    ensure_utc(spark)
+    rows = tag_lateness(ticks(spark, base), "event_ms", ["seq"], WINDOW_MS, 0, stats_from=_seq_range(spark, base))
+    enough = F.greatest(F.lit(0), F.col("wm_before") - F.col("window_end_ms") + 2)
+    counts = materialize(count_below(rows.select(enough.alias("allowance_ms")), [], "allowance_ms"))
+    n_valid = counts.agg(F.sum("n")).first()[0] or 0
+    counts = counts.select("allowance_ms", (n_valid - F.col("below") - F.col("n")).alias("n_late"), F.explode(F.array(*map(F.lit, tolerated))).alias("per_10000"))
+    kept = counts.where(F.col("n_late") * 10_000 <= F.col("per_10000") * n_valid)
+    return kept.groupBy("per_10000").agg(F.min("allowance_ms").alias("allowance_ms"), F.max("n_late").alias("n_late"), F.lit(n_valid).cast("long").alias("n_valid"))
+
+
 # DuckDB SQL stating each result (tables as views under their names) ---------
 
 _VALID_TICKS = """
@@ -208,3 +230,10 @@ SELECT key, window_start_ms, seq AS fire_seq, n FROM (
   FROM ticks)
 WHERE n % 10 = 0
 """
+
+LATENESS_ALLOWANCE_SQL = _LATENESS + """,
+needs AS (SELECT greatest(0, wm_before + 10000 - (event_ms - event_ms % 3000 + 3000) + 2) AS need FROM marked),
+trials AS (SELECT d, (SELECT count(*) FROM needs WHERE need > d) AS n_late, (SELECT count(*) FROM needs) AS n_valid FROM (SELECT DISTINCT need AS d FROM needs))
+SELECT p::INTEGER AS per_10000, min(d) AS allowance_ms, max(n_late) AS n_late, n_valid
+FROM trials, (SELECT unnest([0, 10, 100, 500]) AS p) WHERE n_late * 10000 <= p * n_valid GROUP BY p, n_valid
+"""

@@ -13,6 +13,7 @@ from sluice.session import ensure_utc
 # Pairing window and report hour, in milliseconds.
 WINDOW_MS = 3_000
 HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 # Labels that downstream readers expect in join_kind, one per kind of row.
 INNER = "Inner Join Test"
 LEFT_ONLY = "Left Join Test"
@@ -28,6 +29,7 @@ QUERIES = (
     "trade_snapshot_spread_hourly",
     "trade_last_snapshot",
     "trade_hour_bars",
+    "trade_code_correlation",
 )
 
 
@@ -157,6 +159,26 @@ def trade_hour_bars(spark: SparkSession, base: str) -> DataFrame:
     return bars.withColumn("prev_close", F.lag("close").over(Window.partitionBy("code").orderBy("hour_start_ms")))
 
 
+def trade_code_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """How closely the daily price changes of every two codes go together (Pearson).
+
+    Trades are first reduced to one closing price per code and day, so the join
+    of two codes over their common days stays small.  Changes count as equal
+    when they agree to nine decimals, which hides rounding of the prices.
+    """
+    ensure_utc(spark)
+    trades = market_lines(spark, base, "trade_lines")
+    closes = trades.groupBy("code", floor_ms(F.col("event_ms"), DAY_MS).alias("day")).agg(F.max_by("value", F.struct("event_ms", "seq")).alias("close"))
+    sides = [closes.select("day", F.col("code").alias(f"code_{s}"), F.col("close").alias(f"close_{s}")) for s in "ab"]
+    by_day = Window.partitionBy("code_a", "code_b").orderBy("day")
+    changes = [(F.col(f"close_{s}") - F.lag(f"close_{s}").over(by_day)).alias(s) for s in "ab"]
+    pairs = sides[0].join(sides[1], "day").where("code_a < code_b").select("code_a", "code_b", *changes).where("a is not null")
+    moved = [F.min(F.round(s, 9)) < F.max(F.round(s, 9)) for s in "ab"]
+    found = pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("n_changes"), F.corr("a", "b").alias("r"), (moved[0] & moved[1]).alias("moved"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))
+    return found.select("code_a", "code_b", "n_changes", F.when(F.col("moved") & (F.col("n_changes") >= 3), bounded).alias("correlation"))
+
+
 _SIDES = """
 WITH tp AS (SELECT seq, string_split(payload, ',') AS f FROM trade_lines),
 sp AS (SELECT seq, string_split(payload, ',') AS f FROM snapshot_lines),
@@ -232,3 +254,14 @@ bars AS (
 )
 SELECT *, lag(close) OVER (PARTITION BY code ORDER BY hour_start_ms) AS prev_close FROM bars
 """
+
+TRADE_CODE_CORRELATION_SQL = _SIDES + """,
+closes AS (SELECT code, tx_ms // 86400000 AS day, arg_max(tx_value, (tx_ms, tx_seq)) AS close FROM trades GROUP BY 1, 2),
+changes AS (
+  SELECT a.code AS code_a, b.code AS code_b, a.close - lag(a.close) OVER w AS x, b.close - lag(b.close) OVER w AS y
+  FROM closes a JOIN closes b ON a.day = b.day AND a.code < b.code WINDOW w AS (PARTITION BY a.code, b.code ORDER BY a.day)
+)
+SELECT code_a, code_b, count(*) AS n_changes,
+       CASE WHEN count(*) >= 3 AND min(round(x, 9)) < max(round(x, 9)) AND min(round(y, 9)) < max(round(y, 9)) THEN corr(x, y) END AS correlation
+FROM changes WHERE x IS NOT NULL GROUP BY 1, 2
+"""

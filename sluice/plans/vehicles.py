@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import floor_ms
+from sluice.operators.quantiles import lower_medians
 from sluice.operators.records import ARRIVAL
 from sluice.operators.sessions import number_runs, sessions
 from sluice.plans.telemetry import _FIELDS, HOUR_MS, accepted_readings
+from sluice.session import materialize
 
 # A longer silence ends a trip.
 TRIP_GAP_MS = 1_800_000
 
-QUERIES = ("vehicle_trips", "vehicles_on_road_hourly")
+QUERIES = ("vehicle_trips", "vehicles_on_road_hourly", "vehicle_signal_deviation")
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,23 @@ def vehicles_on_road_hourly(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def vehicle_signal_deviation(spark: SparkSession, base: str) -> DataFrame:
+    """Each vehicle's median value of every signal, and how far it lies from the fleet's.
+
+    The fleet's median counts every vehicle once, however much it sends; the
+    distance is measured in median distances of the fleet.
+    """
+    readings = accepted_readings(spark, base, ["signal_name", "vin", "value"])
+    own = materialize(lower_medians(readings, ["signal_name", "vin"], "value", "typical"))
+    fleet = lower_medians(own, ["signal_name"], "typical", "fleet_typical").drop("n")
+    own = own.join(fleet, "signal_name").withColumn("apart", F.abs(F.col("typical") - F.col("fleet_typical")))
+    own = own.join(lower_medians(own, ["signal_name"], "apart", "fleet_spread").drop("n"), "signal_name")
+    return own.select(
+        "signal_name", "vin", F.col("n").alias("n_readings"), "typical", "fleet_typical", "fleet_spread",
+        F.when(F.col("fleet_spread") > 0, (F.col("typical") - F.col("fleet_typical")) / F.col("fleet_spread")).alias("deviation"),
+    )
+
+
 def rule_readings(readings: DataFrame, rules: Sequence[Rule] = ALERT_RULES) -> DataFrame:
     """The readings that each rule watches, with its name in ``rule`` and whether it is met in ``hit``.
 
@@ -123,3 +142,13 @@ SELECT h AS hour_start_ms, count(DISTINCT vin) AS n_vehicles,
        sum(b - a + 1)::BIGINT AS vehicle_ms
 FROM parts GROUP BY h
 """
+
+VEHICLE_SIGNAL_DEVIATION_SQL = _FIELDS + """,
+own AS (SELECT signal_name, vin, count(*) AS n_readings, quantile_disc(value, 0.5) AS typical FROM readings GROUP BY 1, 2),
+fleet AS (SELECT signal_name, quantile_disc(typical, 0.5) AS fleet_typical FROM own GROUP BY 1),
+apart AS (SELECT *, abs(typical - fleet_typical) AS apart FROM own JOIN fleet USING (signal_name)),
+spreads AS (SELECT signal_name, quantile_disc(apart, 0.5) AS fleet_spread FROM apart GROUP BY 1)
+SELECT signal_name, vin, n_readings, typical, fleet_typical, fleet_spread,
+       CASE WHEN fleet_spread > 0 THEN (typical - fleet_typical) / fleet_spread END AS deviation
+FROM apart JOIN spreads USING (signal_name)
+"""

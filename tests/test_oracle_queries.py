@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-PLAN_MODULES = ["events", "ticks", "scores", "trades", "words", "telemetry", "vehicles", "logins", "students", "shop", "sets", "live", "loads"]
+PLAN_MODULES = ["events", "ticks", "scores", "trades", "words", "telemetry", "vehicles", "logins", "students", "shop", "sets", "live", "loads", "login_trends"]
 
 
 def _cases():
