@@ -1,11 +1,13 @@
 """Toxicity scores from weak supervision.
 
 Voters are lists of insulting words, one for each kind of insult, writing
-patterns such as shouting, and a panel that shares out the terms (words and word
-stems) that texts labelled as toxic use far more than others.  A generative label model estimates, from how the votes agree,
-how often each voter fires on toxic and on clean texts, discounts voters that
-repeat each other, and gives every training text a probability.  A linear
-classifier on the terms learns these probabilities and scores all documents.
+patterns such as shouting, people's labels, where there are any, and panels that
+share out the terms (words and word stems) which texts labelled as toxic use far
+more than others.  A generative label model estimates from how the votes on
+labelled and other texts agree how often each voter fires on toxic and on clean
+ones, discounts voters that repeat each other, and gives every text a
+probability.  A linear classifier on the terms learns these probabilities and
+scores all documents.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 
 from sluice.llm.logistic import Features, fit
 from sluice.llm.texts import hash_spans, split_words, text_bytes, text_slices
+from sluice.session import materialize
 
-#: Labelled texts used for training at most, those with the lowest hashes.
+#: Labels used, and texts that the classifier learns from, at most (about); the choice is by hash.
 MAX_LABELLED = 24_000
 #: A term is a whole word or the first bytes of a longer one.
 STEMS = (4, 6)
@@ -30,7 +33,7 @@ MAX_TERMS = 2048
 #: Terms need so many toxic texts, as a number and as a share of the toxic ones
 #: (so that copies of one text don't make its words toxic), and so pure a use.
 MIN_TEXTS, MIN_SHARE, MIN_PURITY = 3, 0.02, 0.95
-VOTERS = 16
+PANELS = 16
 TOXIC_FROM = 0.7
 
 PATTERNS = {
@@ -43,6 +46,9 @@ PATTERNS = {
     "contempt": r"(?i)\b(disgust(ing)?|disgrace|despise|hate|loathe|revolting|repulsive|sickening|vile|nasty)\b",
     "mockery": r"(?i)\b(clowns?|jokers?|freaks?|weirdos?|creeps?|laughing-stock|buffoons?|jerks?)\b",
     "threat": r"(?i)\b(kill|die|hurt|burn|beat|smash|destroy|rot)\s+(you|him|her|them|yourself|in hell)\b",
+    "German insult": r"(?i)\b(idioten|dummk(o|ö)pfe?|trottel|versager|abschaum|arschl(o|ö)cher|arschloch|schwachkopf|widerlich)\b",
+    "French insult": r"(?i)\b(imb(e|é)ciles?|cr(e|é)tins?|connards?|ordures?|abrutis?|minables?|salauds?)\b",
+    "Spanish insult": r"(?i)\b(est(u|ú)pid[oa]s?|imb(e|é)cil(es)?|basuras?|in(u|ú)til(es)?|asqueros[oa]s?|pendej[oa]s?|cabr(o|ó)n)\b",
     "direct address": r"(?i)\b(you|your)\s+(are|re|all)\s+(a|an|the|so|such)\b",
 }
 
@@ -101,21 +107,22 @@ class ToxicityModel:
         return texts.mapInArrow(self._score, f"doc {kind}, score double").withColumnRenamed("doc", id_column)
 
 
-def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, prior: float, rounds: int = 100) -> np.ndarray:
     """Probability that each text is toxic, from votes (texts by voters, 0 or 1) and the usual share of toxic texts.
 
     Expectation maximisation over each voter's rates of firing on toxic and on
-    clean texts.  A voter that doesn't fire abstains; a text on which none
-    fires counts as one more vote.  Voters that fire together within a class
-    are discounted by the root of the sum of their correlations.
+    clean texts, starting from the texts on which two voters agree.  A voter that doesn't fire abstains, as many know only one
+    language; a text on which none fires counts as one more vote.
+    Voters that fire together within a class are discounted by the root of the
+    sum of their correlations.
     """
     fired = votes.sum(axis=1)
     quiet = fired == 0
-    belief = np.clip(fired / max(1.0, np.quantile(fired[fired > 0], 0.5) if fired.any() else 1.0), 0, 1) * 0.9
+    belief = np.where(fired > 1, 0.9, 0.1 * fired)
     for _ in range(rounds):
         toxic, clean = belief.sum(), (1 - belief).sum()
         on_toxic = (belief @ votes + 0.5) / (toxic + 1)
-        on_clean = np.minimum((((1 - belief) @ votes) + 0.05) / (clean + 1), on_toxic)
+        on_clean = np.minimum(((1 - belief) @ votes + 0.05) / (clean + 1), on_toxic)
         off = votes - np.outer(belief, on_toxic) - np.outer(1 - belief, on_clean)
         spread = np.sqrt((off * off).sum(axis=0) + 1e-9)
         together = np.clip((off.T @ off) / np.outer(spread, spread), 0, 1)
@@ -147,28 +154,32 @@ def _find_terms(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator
             owner, term = lexicon.find(part)
             ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=part.num_rows))])
             terms = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(term.astype(np.int32)))
-            yield pa.record_batch([part.column("patterns"), terms], ["patterns", "terms"])
+            yield pa.record_batch([part.column("votes"), terms], ["votes", "terms"])
 
 
 def train(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", most: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn from the texts of ``docs`` that ``labelled`` marks as toxic (1) or not (0).
+    """Learn from texts of ``docs``, some of which ``labelled`` marks as toxic (1) or not (0).
 
-    At most ``most`` labelled ids are used, a fixed choice by hash; this bounds
-    all that reaches the driver.  Null ids, labels and texts are ignored.
-    Without labels of both kinds every text scores the share of toxic ones (0
-    for an empty table).
+    At most ``most`` labelled ids are used, and other texts are added up to about
+    ``most`` together, which bounds all that reaches the driver.  Null ids,
+    labels and texts are ignored.  Without labels of both kinds every text
+    scores the share of toxic ones (0 for an empty table).
     """
     labels = labelled.select(F.col(id_column).alias("doc"), F.col(label_column).cast("long").alias("toxic")).dropna()
     labels = labels.groupBy("doc").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc"), "doc").limit(most)
-    texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("raw")).where("raw is not null")
-    patterns = F.array(*(F.col("raw").rlike(p).cast("int") for p in PATTERNS.values()))
-    texts = texts.join(F.broadcast(labels), "doc").select(F.lower("raw").alias("text"), "toxic", patterns.alias("patterns"))
-
-    total, toxic = (int(x or 0) for x in texts.agg(F.count("*"), F.sum("toxic")).first())
+    texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("raw")).where("raw is not null").join(F.broadcast(labels), "doc", "left")
+    every, total, toxic = (int(x or 0) for x in texts.agg(F.count("*"), F.count("toxic"), F.sum("toxic")).first())
     if not 0 < toxic < total:
         share = min(max(toxic / max(1, total), 1e-6), 1 - 1e-6)
         return ToxicityModel(Lexicon(np.zeros(0, np.uint64)), np.zeros(0), float(np.log(share / (1 - share))))
-    counts = texts.select("text", "toxic").mapInArrow(_count_terms, "code long, toxic long, texts long")
+
+    others = min(1.0, (most - total) / max(1, every - total))
+    sample = texts.where(F.col("toxic").isNotNull() | (F.pmod(F.xxhash64("doc"), F.lit(1_000_000)) < int(1_000_000 * others)))
+    fires = [*(F.col("raw").rlike(p) for p in PATTERNS.values()), F.coalesce(F.col("toxic") == 1, F.lit(False))]
+    votes = sum((F.when(fired, 1 << k).otherwise(0) for k, fired in enumerate(fires)), F.lit(0))
+    sample = materialize(sample.select(F.lower("raw").alias("text"), "toxic", votes.alias("votes")))
+
+    counts = sample.where("toxic is not null").mapInArrow(_count_terms, "code long, toxic long, texts long")
     counts = counts.groupBy("code").agg(F.sum("toxic").alias("bad"), F.sum("texts").alias("all"))
     share = toxic / total
     clean = F.col("all") - F.col("bad")
@@ -178,13 +189,12 @@ def train(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_
     codes = [r["code"] for r in terms.orderBy(F.desc("gain"), "code").limit(MAX_TERMS).collect()]
     lexicon = Lexicon(np.sort(np.array(codes, dtype=np.int64).view(np.uint64)))
 
-    found = texts.select("text", "patterns").mapInArrow(partial(_find_terms, lexicon), "patterns array<int>, terms array<int>").toArrow().combine_chunks()
+    found = sample.select("text", "votes").mapInArrow(partial(_find_terms, lexicon), "votes int, terms array<int>").toArrow().combine_chunks()
     lists = found.column("terms").combine_chunks()
     owner = np.repeat(np.arange(found.num_rows), np.diff(lists.offsets.to_numpy()))
     term = lists.flatten().to_numpy()
-    votes = np.zeros((found.num_rows, VOTERS + len(PATTERNS)))
-    votes[owner, term % VOTERS] = 1
-    votes[:, VOTERS:] = found.column("patterns").combine_chunks().flatten().to_numpy().reshape(-1, len(PATTERNS))
-    belief = label_model(votes, share)
+    panels = np.zeros((found.num_rows, PANELS))
+    panels[owner, term % PANELS] = 1
+    belief = label_model(np.hstack([panels, found.column("votes").to_numpy()[:, None] >> np.arange(len(fires)) & 1]), share)
     model = fit(Features(found.num_rows, owner, term, np.ones(len(term))), belief, max(1, len(codes)), rounds=600, rate=1.0)
     return ToxicityModel(lexicon, model.weights, model.bias)
