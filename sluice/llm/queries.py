@@ -19,7 +19,8 @@ from sluice.llm.ranked_search import ranked_documents
 from sluice.llm.repeated_passages import without_repeats
 from sluice.llm.shards import assign_shards
 from sluice.llm.toxicity import TOXIC_FROM, ToxicityModel, train
-from sluice.llm.url_filter import Rule, judge_urls, rule_for, url_parts
+from sluice.llm.url_examples import labelled_urls
+from sluice.llm.url_filter import Rule, judge_urls
 from sluice.llm.url_filter import train as train_urls
 
 URL_RULES = (
@@ -96,11 +97,9 @@ def line_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page URL by rules, and by what they teach a classifier where none fits."""
-    pages = table(spark, folder, "pages").select("page_id", "url")
-    _, verdict = rule_for(*url_parts(F.col("url")), URL_RULES)
-    labelled = pages.select("url", (verdict == "block").alias("blocked")).where("blocked is not null")
-    return judge_urls(pages, URL_RULES, train_urls(labelled))
+    """Allow or block every page URL by rules, or by a classifier where none fits."""
+    labelled = spark.createDataFrame(labelled_urls(), "url string, blocked boolean")
+    return judge_urls(table(spark, folder, "pages"), URL_RULES, train_urls(labelled))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ SIZE = 1 << 18
 GRAMS = (2, 3, 4, 5)
 #: Labelled URLs used for training at most; a table with more rows gives those with the lowest hashes.
 MAX_LABELLED = 20_000
-BLOCK_FROM = 0.5
+BLOCK_FROM = 0.7
 
 _STEP = np.uint64(0xA0761D6478BD642F)
 

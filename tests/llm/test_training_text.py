@@ -20,6 +20,7 @@ from sluice.llm.near_duplicates import dart_signatures, near_duplicates
 from sluice.llm.repeated_passages import without_repeats
 from sluice.llm.shards import assign_shards
 from sluice.llm.toxicity import train
+from sluice.llm.url_examples import labelled_urls
 from sluice.llm.url_filter import Rule, judge_urls
 from sluice.llm.url_filter import train as train_urls
 
@@ -347,6 +348,15 @@ def test_url_rules_and_classifier(spark):
     assert (got[0].verdict, got[1].verdict, got[50].verdict, got[51].verdict) == ("block", "allow", "block", "allow")
 
 
+def test_url_classifier_knows_unwanted_sites_that_it_never_saw(spark):
+    urls = {"https://www.royalcasino.net/en/4": "block", "http://cheappills.org/a": "block", "http://m.pornadults.com/": "block", "https://adtracker.example.org/5": "block"}
+    urls |= {"https://www.cityhospital.org/en/4": "allow", "http://thunderon.net/a": "allow", "http://m.musicschool.com/": "allow", "https://sciencejournal.example.org/5": "allow"}
+    model = train_urls(spark.createDataFrame(labelled_urls(), "url string, blocked boolean"))
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], model).collect()
+    assert {r.page_id: r.verdict for r in got} == dict(enumerate(urls.values()))
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string"), [], model).count() == 0
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert train(none, spark.createDataFrame([], "doc_id long, toxic int")).scores(none).count() == 0
