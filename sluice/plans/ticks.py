@@ -154,7 +154,7 @@ def lateness_allowance(spark: SparkSession, base: str, tolerated: Sequence[int]
     counts = materialize(count_below(rows.select(enough.alias("allowance_ms")), [], "allowance_ms"))
     n_valid = counts.agg(F.sum("n")).first()[0] or 0
     counts = counts.select("allowance_ms", (n_valid - F.col("below") - F.col("n")).alias("n_late"), F.explode(F.array(*map(F.lit, tolerated))).alias("per_10000"))
-    kept = counts.where(F.col("n_late") * 10_000 <= F.col("per_10000") * n_valid)
+    kept = counts.where(F.col("n_late") * 10_000 <= F.col("per_10000").cast("long") * n_valid)
     return kept.groupBy("per_10000").agg(F.min("allowance_ms").alias("allowance_ms"), F.max("n_late").alias("n_late"), F.lit(n_valid).cast("long").alias("n_valid"))
 
 

@@ -43,6 +43,8 @@ def test_allowance_is_the_smallest_that_keeps_to_the_share(spark, tmp_path):
     got = {r.per_10000: (r.allowance_ms, r.n_late, r.n_valid) for r in ticks.lateness_allowance(spark, base, (0, 2_000, 10_000)).collect()}
     # Three rows have windows that end at 3,000, 9,000 and 30,000, when 10,000, 10,001 and 30,000 had been seen.
     assert got == {0: (7_002, 0, 6), 2_000: (1_003, 1, 6), 10_000: (0, 3, 6)}
+    # Shares times rows go beyond 32 bits, as they do on long feeds.
+    assert [tuple(r) for r in ticks.lateness_allowance(spark, base, (1_000_000_000,)).collect()] == [(1_000_000_000, 0, 3, 6)]
 
 
 def test_forecast_beats_repeating_the_day_before_and_ignores_the_newest_day(spark, tmp_path):
