@@ -4,18 +4,16 @@ Fixed patterns find the usual notations.  A linear-chain conditional random
 field finds those that people write differently, such as "ann (at) example dot
 org" or a phone number without its country code.  It labels small tokens (runs
 of digits, words, single marks) by their shapes and those of their neighbours,
-is trained from a small table of labelled lines, and decodes many stretches of
-text at once.
-
-Only stretches around words with a digit, an @ or a spelled-out "at" or "dot"
-are decoded; other text can't hold any of the four kinds.
+is trained from a small table of labelled lines, and decodes every token of
+every text, many pieces of text at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import hash_spans, mix, split_words, text_bytes, text_slices
+from sluice.llm.texts import mix, text_bytes, text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Labelled lines used for training at most.
 MAX_LABELLED = 5_000
-#: Words read on both sides of a marked one.
-CONTEXT = 3
+#: Longer texts are decoded in pieces of so many tokens, each with so many more on both sides.
+PIECE, MARGIN = 500, 50
 #: Tokens decoded at once, padding included.
 TOKENS = 1 << 17
 PLACES = 1 << 14
@@ -43,11 +41,12 @@ _NUMBERS = re.compile(r"[0-9][0-9 .-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 
 #: Words that the model knows as such; all others are known by their shape.
 CUES = "at dot com org net edu info mail email contact write reach phone call tel telephone mobile fax ring ext text card visa credit debit paid ip host server address ping order invoice id no page year version token key price total room".split()
-_SPELLED = ["(at)", "[at]", "{at}", "<at>", "(dot)", "[dot]", "{dot}", "<dot>", "dot"]
+#: What an e-mail address can look like when its marks are set apart or spelled out.
+_SPELLED = re.compile(r"""[\w%+-]+(?:DOT[\w%+-]+)*(?:\s*@\s*|\s+at\s+|\s*[(\[{<]\s*at\s*[)\]}>]\s*)[\w-]+(?:DOT[\w-]+)+""".replace("DOT", r"(?:\.|\s+dot\s+|\s*[(\[{<]\s*dot\s*[)\]}>]\s*)"), re.IGNORECASE)
+SPACE, DIGIT, LETTER, MARK = range(4)
 
 
 def luhn(digits: str) -> bool:
@@ -57,14 +56,16 @@ def luhn(digits: str) -> bool:
 
 
 def holds(kind: str, text: str) -> bool:
-    """Whether the numbers in ``text`` can be of that kind."""
+    """Whether the numbers, or the marks of an address, in ``text`` can be of that kind."""
     digits = "".join(re.findall("[0-9]", text))
     if kind == "ip":
         parts = re.findall("[0-9]+", text)
         return len(parts) == 4 and all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    if kind == "email":
+        return _SPELLED.fullmatch(text) is not None
+    return 9 <= len(digits) <= 15
 
 
 def usual_spans(text: str) -> list[Span]:
@@ -84,22 +85,62 @@ def usual_spans(text: str) -> list[Span]:
     return emails + ips + cards + phones
 
 
-def _shapes(text: str) -> tuple[list[int], list[tuple[int, int]]]:
-    """A number for the shape of each token, and its place."""
-    shapes, places, end = [], [], 0
-    for m in _TOKEN.finditer(text):
-        token = m.group()
-        if token[0].isascii() and token[0].isdigit():
-            shape = min(len(token), 20)
-        elif token[0].isalpha():
-            word = token.lower()
-            shape = 300 + CUES.index(word) if word in CUES else 30 + min(len(token), 3) + 4 * token[0].isupper()
-        else:
-            shape = 100 + min(ord(token[0]), 128)
-        shapes.append(2 * shape + (m.start() > end))
-        places.append(m.span())
-        end = m.end()
-    return shapes, places
+def _character(c: str) -> tuple[int, int, bool, bool]:
+    """What a character is, its lower-case form (1 unless that is ASCII), and whether it is a letter proper and upper-case."""
+    lower = c.lower()
+    kind = SPACE if c.isspace() else DIGIT if c in "0123456789" else LETTER if c.isalnum() and not c.isdecimal() else MARK
+    return kind, ord(lower) if lower.isascii() else 1, c.isalpha(), c.isupper()
+
+
+@lru_cache(maxsize=1)
+def _ascii() -> np.ndarray:
+    return np.array([_character(chr(k)) for k in range(128)], np.uint8)
+
+
+@lru_cache(maxsize=1)
+def _cues() -> tuple[np.ndarray, np.ndarray]:
+    """The cue words as sorted numbers, seven bits a letter, and the place of each in the list."""
+    return np.unique([sum(ord(c) << 7 * k for k, c in enumerate(word)) for word in CUES], return_index=True)
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """Runs of digits, words and single marks: a number for the shape of each, and its place in characters."""
+
+    shape: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def read_tokens(text: str, edges: np.ndarray) -> Tokens:
+    """Tokens of several texts in one string; ``edges`` has the start of each and the end of the last."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    about = _ascii()[np.minimum(points, 127)]
+    wide = np.flatnonzero(points > 127)
+    if len(wide):
+        others, which = np.unique(points[wide], return_inverse=True)
+        about[wide] = np.array([_character(chr(c)) for c in others], np.uint8)[which]
+    kind, lower, alpha, upper = np.ascontiguousarray(about.T)
+    edge = np.zeros(len(points) + 1, bool)
+    edge[edges] = True
+    cut = edge.copy()
+    cut[1:-1] |= (kind[1:] != kind[:-1]) | (kind[1:] == MARK)
+    start, end = np.flatnonzero((kind != SPACE) & cut[:-1]), np.flatnonzero((kind != SPACE) & cut[1:]) + 1
+    size, first = end - start, kind[start]
+    shape = 100 + np.minimum(points[start], 128).astype(np.int64)
+    shape[first == DIGIT] = np.minimum(size[first == DIGIT], 20)
+    words = np.flatnonzero((first == LETTER) & (alpha[start] > 0))
+    shape[words] = 30 + np.minimum(size[words], 3) + 4 * upper[start[words]].astype(np.int64)
+    cues, place = _cues()
+    words = words[size[words] <= max(map(len, CUES))]
+    number = np.zeros(len(words), np.int64)
+    for k in range(max(map(len, CUES))):
+        letters = lower[np.minimum(start[words] + k, len(lower) - 1)].astype(np.int64)
+        number |= np.where(size[words] > k, letters, 0) << 7 * k
+    near = np.minimum(np.searchsorted(cues, number), len(cues) - 1)
+    known = cues[near] == number
+    shape[words[known]] = 300 + place[near[known]]
+    return Tokens(2 * shape + ((kind[start - 1] == SPACE) & ~edge[start]), start, end)
 
 
 def _features(shapes: np.ndarray) -> np.ndarray:
@@ -111,7 +152,7 @@ def _features(shapes: np.ndarray) -> np.ndarray:
     pairs = [a << shift | b for a, b in pairwise(around[1:6])]
     triples = [around[k] << shift << shift | around[k + 1] << shift | around[k + 2] for k in (1, 2, 3)]
     every = [*around[1:6], *pairs, *triples, triples[0] << shift | around[0], triples[2] << shift | around[6]]
-    return np.stack([mix(f * np.uint64(32) + np.uint64(k + 1)) % np.uint64(PLACES) for k, f in enumerate(every)], axis=2).astype(np.int64)
+    return np.stack([mix(f * np.uint64(32) + np.uint64(k + 1)) & np.uint64(PLACES - 1) for k, f in enumerate(every)], axis=2).astype(np.int64)
 
 
 #: A kind's later tokens follow only its own.
@@ -123,7 +164,7 @@ def _sum_log(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def _padded(rows: list[list[int]]) -> np.ndarray:
+def _padded(rows: Sequence[Sequence[int]]) -> np.ndarray:
     out = np.zeros((len(rows), max(map(len, rows))), np.int64)
     for k, row in enumerate(rows):
         out[k, : len(row)] = row
@@ -137,27 +178,27 @@ class Chain:
     weights: np.ndarray
     steps: np.ndarray
 
-    def decode(self, shapes: list[list[int]]) -> list[np.ndarray]:
+    def decode(self, shapes: Sequence[Sequence[int]]) -> list[np.ndarray]:
         """The likeliest labels of each stretch (Viterbi)."""
         table = _padded(shapes)
-        scores = np.zeros((*table.shape, LABELS))
-        features = _features(table)
+        scores = np.zeros((*table.shape, LABELS), np.float32)
+        weights, features = self.weights.astype(np.float32), _features(table)
         for k in range(features.shape[2]):
-            scores += self.weights[features[:, :, k]]
-        steps, rows = self.steps + _ALLOWED, np.arange(len(table))
-        back = np.zeros((table.shape[1], len(table), LABELS), np.int8)
-        best = scores[:, 0] + _ALLOWED[0]
-        for t in range(1, table.shape[1]):
-            ways = best[:, :, None] + steps
-            back[t] = ways.argmax(axis=1)
-            best = np.where(table[:, t, None] > 0, ways.max(axis=1) + scores[:, t], best)
-            back[t][table[:, t] == 0] = np.arange(LABELS)
-        last = best.argmax(axis=1)
-        labels = np.zeros(table.shape, np.int8)
-        for t in reversed(range(table.shape[1])):
-            labels[:, t] = last
-            last = back[t][rows, last]
-        return [row[: len(s)] for row, s in zip(labels, shapes, strict=True)]
+            scores += weights.take(features[:, :, k], axis=0)
+        # By token, label and stretch, so that each step works on long rows.
+        best, real = np.ascontiguousarray(scores.transpose(1, 2, 0)), np.ascontiguousarray(table.T > 0)
+        steps = (self.steps + _ALLOWED).astype(np.float32)
+        best[0] += _ALLOWED[0][:, None]
+        for t in range(1, len(best)):
+            best[t] += (best[t - 1][:, None] + steps[:, :, None]).max(axis=0)
+            if not real[t].all():
+                best[t] = np.where(real[t], best[t], best[t - 1])
+        labels = np.zeros(real.shape, np.int8)
+        labels[-1] = last = best[-1].argmax(axis=0)
+        for t in reversed(range(1, len(best))):
+            last = np.where(real[t], (best[t - 1] + steps[:, last]).argmax(axis=0), last)
+            labels[t - 1] = last
+        return [labels[: len(s), k] for k, s in enumerate(shapes)]
 
 
 def fit(shapes: list[list[int]], labels: list[list[int]], rounds: int = 150, rate: float = 0.3, ridge: float = 0.02) -> Chain:
@@ -208,58 +249,42 @@ def train(labelled: DataFrame, text_column: str = "text", spans_column: str = "s
     """
     shapes, labels = [], []
     for r in labelled.select(F.col(text_column).alias("text"), F.col(spans_column).alias("spans")).where("text is not null").limit(most).collect():
-        row, places = _shapes(r["text"])
-        if row:
-            shapes.append(row)
-            labels.append([0] * len(row))
+        tokens = read_tokens(r["text"], np.array([0, len(r["text"])]))
+        if len(tokens.shape):
+            shapes.append(tokens.shape)
+            labels.append([0] * len(tokens.shape))
             for span in r["spans"] or ():
-                inside = [k for k, (a, b) in enumerate(places) if a >= span["start"] and b <= span["end"]]
+                inside = [k for k, (a, b) in enumerate(zip(tokens.start, tokens.end, strict=True)) if a >= span["start"] and b <= span["end"]]
                 for k in inside:
                     labels[-1][k] = 1 + 2 * KINDS.index(span["kind"]) + (k > inside[0])
     return fit(shapes, labels) if shapes else Chain(np.zeros((PLACES, LABELS)), np.zeros((LABELS, LABELS)))
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Text, first and last byte of the stretches around marked words."""
-    words = split_words(data, offsets)
-    marks = np.append(0, np.cumsum(((data >= 0x30) & (data <= 0x39)) | (data == 0x40)))
-    marked = marks[words.end] > marks[words.start]
-    spelled = np.frombuffer("".join(_SPELLED).encode(), np.uint8)
-    ends = np.cumsum([len(w) for w in _SPELLED])
-    marked |= np.isin(words.hash, hash_spans(spelled, np.append(0, ends[:-1]), ends)[0])
-    place = np.flatnonzero(marked)
-    if not len(place):
-        return
-    owner = words.owner[place]
-    low = np.maximum(place - CONTEXT, words.first[owner])
-    high = np.minimum(place + CONTEXT, words.first[owner + 1] - 1)
-    new = np.flatnonzero(np.append(True, (low[1:] > high[:-1] + 1) | (owner[1:] != owner[:-1])))
-    last = np.append(new[1:], len(place)) - 1
-    yield from zip(owner[new].tolist(), words.start[low[new]].tolist(), words.end[high[last]].tolist(), strict=True)
-
-
-def added_spans(chain: Chain, stretches: list[str]) -> Iterator[list[Span]]:
-    """What the chain finds in each stretch and can be of its kind."""
-    read = [_shapes(s) for s in stretches]
-    order = sorted(range(len(read)), key=lambda k: len(read[k][0]))
-    found: list[list[Span]] = [[] for _ in read]
+def added_spans(chain: Chain, text: str, edges: np.ndarray) -> list[list[Span]]:
+    """What the chain finds in each of the texts that ``text`` joins at ``edges`` and can be of its kind."""
+    tokens = read_tokens(text, edges)
+    first = np.searchsorted(tokens.start, edges)
+    pieces = [(k, at, min(at + PIECE, b)) for k, (a, b) in enumerate(pairwise(first.tolist())) for at in range(a, b, PIECE)]
+    reach = [(max(a - MARGIN, first[k]), min(b + MARGIN, first[k + 1])) for k, a, b in pieces]
+    order = sorted(range(len(pieces)), key=lambda p: reach[p][1] - reach[p][0])
+    found: list[list[Span]] = [[] for _ in edges[1:]]
     at = 0
     while at < len(order):
         end = at + 1
-        while end < len(order) and (end + 1 - at) * len(read[order[end]][0]) <= TOKENS:
+        while end < len(order) and (end + 1 - at) * (reach[order[end]][1] - reach[order[end]][0]) <= TOKENS:
             end += 1
-        some = [k for k in order[at:end] if read[k][0]]
+        some = order[at:end]
         at = end
-        for k, labels in zip(some, chain.decode([read[k][0] for k in some]) if some else (), strict=True):
-            places = read[k][1]
-            for first in np.flatnonzero(labels % 2):
-                last = first
-                while last + 1 < len(labels) and labels[last + 1] == labels[first] + 1:
+        for p, labels in zip(some, chain.decode([tokens.shape[slice(*reach[p])] for p in some]), strict=True):
+            (owner, begin, stop), low = pieces[p], reach[p][0]
+            for one in np.flatnonzero(labels[begin - low : stop - low] % 2) + begin - low:
+                last = one
+                while last + 1 < len(labels) and labels[last + 1] == labels[one] + 1:
                     last += 1
-                kind, start, stop = int(labels[first]) // 2, places[first][0], places[last][1]
-                if holds(KINDS[kind], stretches[k][start:stop]):
-                    found[k].append((kind, start, stop))
-    return iter(found)
+                kind, a, b = int(labels[one]) // 2, int(tokens.start[low + one]), int(tokens.end[low + last])
+                if holds(KINDS[kind], text[a:b]):
+                    found[owner].append((kind, a - int(edges[owner]), b - int(edges[owner])))
+    return found
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("usual", pa.bool_())]))
@@ -269,18 +294,13 @@ def _find(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in text_slices(batch, "text"):
             data, offsets = text_bytes(part.column("text"))
-            character = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-            stretches = list(_stretches(data, offsets))
-            texts = {k: data[offsets[k] : offsets[k + 1]].tobytes().decode() for k in {s[0] for s in stretches}}
-            usual = {k: usual_spans(text) for k, text in texts.items()}
-            spans = [[(*s, True) for s in usual.get(k, ())] for k in range(part.num_rows)]
-            parts = [data[a:b].tobytes().decode() for _, a, b in stretches]
-            for (owner, begin, _), found in zip(stretches, added_spans(shared.value, parts), strict=True):
-                shift = int(character[begin] - character[offsets[owner]])
-                for kind, start, end in found:
-                    start, end = start + shift, end + shift
-                    if all(end <= a or start >= b for _, a, b in usual[owner]):
-                        spans[owner].append((kind, start, end, False))
+            text = data.tobytes().decode()
+            edges = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
+            spans = []
+            for (a, b), added in zip(pairwise(edges.tolist()), added_spans(shared.value, text, edges), strict=True):
+                usual = usual_spans(text[a:b])
+                free = [s for s in added if all(s[2] <= start or s[1] >= end for _, start, end in usual)]
+                spans.append([(*s, True) for s in usual] + [(*s, False) for s in free])
             rows = [[dict(zip(("kind", "start", "end", "usual"), (KINDS[s[0]], *s[1:]), strict=True)) for s in sorted(row)] for row in spans]
             yield pa.record_batch([part.column("doc"), pa.array(rows, _SPANS)], ["doc", "spans"])
 

@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from sluice.llm.personal_data import KINDS, LABELS, PLACES, _ALLOWED, _features, Chain, find_personal_data, train, usual_spans
+from sluice.llm.personal_data import KINDS, LABELS, PLACES, _ALLOWED, _features, Chain, find_personal_data, read_tokens, train, usual_spans
 from sluice.llm.personal_data_lines import labelled_lines
 
 LINES = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -80,6 +80,29 @@ def test_unusual_notations_are_added_and_usual_ones_stay(spark, chain):
     assert [tuple(s) for s in found[None]] == [tuple(s) for s in found[0]]
 
 
+def test_addresses_without_digits_or_common_marks_are_found(spark, chain):
+    texts = {
+        "please ask ann at example.org about it": "ann at example.org",
+        "write to uma(at)post.example.com please": "uma(at)post.example.com",
+        "contact bob [AT] mail.example.net today": "bob [AT] mail.example.net",
+        "nothing. nothing. At home.\nnothing. " * 200: "",
+        "word " * 700 + "mail ann AT example DOT org now" + " word" * 700: "ann AT example DOT org",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_personal_data(docs, chain).collect()}
+    for k, (text, want) in enumerate(texts.items()):
+        assert "|".join(text[s.start : s.end] for s in found[k]) == want
+
+
+def test_tokens_are_runs_of_digits_and_letters_and_single_marks():
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("aAt do\u00b2\u0663\u00e9\u00c9K_ 0\uff191.@\n ") for _ in range(rng.randint(0, 30))) for _ in range(3_000)]
+    edges = np.append(0, np.cumsum([len(t) for t in texts]))
+    tokens = read_tokens("".join(texts), edges)
+    want = [(e + m.start(), e + m.end()) for t, e in zip(texts, edges) for m in re.finditer(r"[0-9]+|[^\W\d_]+|\S", t)]
+    assert list(zip(tokens.start, tokens.end, strict=True)) == want
+
+
 def test_phones_without_their_country_code_are_found_in_documents(spark, sf001, chain):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("text like '%+1 (%'")
     full = {r.doc_id: sum(s.kind == "phone" for s in r.spans) for r in find_personal_data(docs, chain).collect()}
