@@ -10,12 +10,13 @@ digit by digit, each digit by a softmax over hashed features of the two words
 before (each alone, the pair, and the one further back as a skip feature)
 together with the digits chosen so far.  A feature's value for an option is how
 much likelier the option is after it than usual, by counts over the training
-text; its weight depends on how often it was seen.  The weights are trained by
-gradients that Spark adds up over documents kept out of those counts, which are
-counted in the end.  Without context every digit follows the counts of the whole
-training text, and so do words that share a place.  An
-unseen word has a small share in every class, so the probabilities of all known
-words and one unseen word add up to 1 in every context.
+text; its weight depends on how often it was seen.  The weights are trained on
+the whole training text by gradients that Spark adds up: each half of the
+documents in turn is judged by the counts of the other half, and the counts of
+both are added up for the scores.  Without context every digit follows the counts
+of the whole training text, and so do words that share a place.  An unseen word
+has a small share in every class, so the probabilities of all known words and one
+unseen word add up to 1 in every context.
 
 The vocabulary grows with the corpus and is never held whole.  Documents are
 dealt to groups of bounded size, each group's distinct words are joined with
@@ -24,7 +25,7 @@ the counts, and each group reads its documents with its own small table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -51,9 +52,9 @@ PROFILE = 512
 GROUP_BYTES = 8_000_000
 
 #: Tasks that group documents by kind, at least, and the tokens whose contexts one task counts.
-TASKS, TASK_TOKENS = 6, 1 << 23
-#: One training document in so many is kept out of the context counts to train the weights.
-TUNING, ROUNDS = 16, 4
+TASKS, TASK_TOKENS = 6, 1 << 24
+#: Bounds of a feature's weight.
+LEAST_WEIGHT, MOST_WEIGHT = 0.01, 1.5
 #: Weights of a feature by the binary logarithm of how often it was seen.
 LEVELS = 32
 #: The usual chances count as much as so many sightings of a feature.
@@ -62,7 +63,7 @@ STRENGTH = np.float32(2)
 STEP_TOKENS, COUNT_TOKENS = 1 << 13, 1 << 18
 PROFILES_PER_TASK = 100_000
 #: Arrays that one task adds up.
-FAN_IN = 8
+FAN_IN = 4
 
 _STEP, _ODD = np.uint64(0xA0761D6478BD642F), np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -245,7 +246,7 @@ class Choices:
             first.append(np.cumsum(rows[-1]) - rows[-1])
             counts[size == 0] = 1
             usual.append(np.pad(counts / counts.sum(axis=1, keepdims=True), ((0, 0), (0, CLASSES - (1 << bits)))))
-        self.usual = np.maximum(np.concatenate(usual), 1e-30).astype(np.float32)
+        self.usual = np.maximum(np.concatenate(usual), 1e-12).astype(np.float32)
         self.first, self.rows = (np.concatenate(x).astype(np.uint64) for x in (first, rows))
 
     def of_rows(self, digit: int) -> np.ndarray:
@@ -289,15 +290,19 @@ class Model:
         self.pulls = np.empty(self.values.shape, np.float32)
         for digit, k in np.ndindex(len(DIGITS), 3):
             np.multiply(self.values[digit, k], weights[digit, k][self.levels[digit, k]][:, None], out=self.pulls[digit, k])
-        np.clip(self.pulls, -28, 28, out=self.pulls)  # three of them stay inside the range of single precision
+        np.clip(self.pulls, -18, 28, out=self.pulls)  # chances stay in the normal range of single precision, where arithmetic is fast
 
-    def odds(self, choice: np.ndarray, rows: np.ndarray, digit: int) -> np.ndarray:
+    def odds(self, choice: np.ndarray, pulls: Iterable[np.ndarray]) -> np.ndarray:
         """Chances of all options of a digit for each token, not yet scaled to add up to 1."""
         z = self.usual.take(choice, axis=0)
-        for k, row in enumerate(rows):
-            z += self.pulls[digit, k].take(row, axis=0)
+        for pull in pulls:
+            z += pull
         return np.exp(z, out=z)
 
+    def pulls_of(self, rows: np.ndarray, digit: int) -> Iterator[np.ndarray]:
+        """For each feature, its weighted values for all options of a digit."""
+        return (self.pulls[digit, k].take(row, axis=0) for k, row in enumerate(rows))
+
 
 _ONES = np.ones(CLASSES, np.float32)
 
@@ -315,10 +320,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.n
             every = _features(codes, offsets[:-1][np.diff(offsets) > 0])
             for at in range(0, len(codes), size):
                 now, use = codes[at : at + size], every[:, at : at + size]
-                for digit in range(len(DIGITS)):
-                    learn = now >= PLACES if digit else (now >= PLACES) | (now == 0)
-                    if learn.any():
-                        yield use[:, learn], now[learn], digit
+                learn = np.flatnonzero((now >= PLACES) | (now == 0))
+                now, use = now[learn], use.take(learn, axis=1)
+                if len(now):
+                    yield use, now, 0
+                words = np.flatnonzero(now)
+                now, use = now[words], use.take(words, axis=1)
+                for digit in range(1, len(DIGITS) if len(now) else 0):
+                    yield use, now, digit
 
 
 def _count_contexts(choices: Choices, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,13 +345,17 @@ def _slopes(shared, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
     sums = np.zeros((2, len(DIGITS), 3, LEVELS))
     for features, codes, digit in _blocks(batches, STEP_TOKENS):
         choice, taken, rows = model.choices.find(features, codes, digit)
-        chances = model.odds(choice, rows, digit)
-        chances /= (chances @ _ONES)[:, None]
-        for k, row in enumerate(rows):
-            value, level = model.values[digit, k].take(row, axis=0).astype(np.float32), model.levels[digit, k][row]
-            mean = np.einsum("ij,ij->i", chances, value)
-            sums[0, digit, k] += np.bincount(level, value[np.arange(len(taken)), taken] - mean, LEVELS)
-            sums[1, digit, k] += np.bincount(level, np.einsum("ij,ij,ij->i", chances, value, value) - mean * mean, LEVELS)
+        pulls = list(model.pulls_of(rows, digit))
+        odds = model.odds(choice, pulls)
+        size, taken = odds @ _ONES, taken + np.arange(0, odds.size, CLASSES)
+        for k, pull in enumerate(pulls):
+            level, value = model.levels[digit, k].take(rows[k]), pull.ravel().take(taken)
+            part = odds * pull
+            mean = part @ _ONES / size
+            part *= pull
+            sums[0, digit, k] += np.bincount(level, value - mean, LEVELS)
+            sums[1, digit, k] += np.bincount(level, part @ _ONES / size - mean * mean, LEVELS)
+    sums /= np.stack([weights, weights * weights])  # the pulls are the values times the weights
     yield pa.record_batch([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
 
 
@@ -351,7 +364,7 @@ def _score(shared, weights: np.ndarray, unseen: np.ndarray, batches: Iterator[pa
 
     def chances(features: np.ndarray, codes: np.ndarray, digit: int) -> np.ndarray:
         choice, taken, rows = model.choices.find(features, codes, digit)
-        odds = model.odds(choice, rows, digit)
+        odds = model.odds(choice, model.pulls_of(rows, digit))
         chance = odds[np.arange(len(codes)), taken]
         if not digit:
             new = (codes > 0) & (taken == 0)
@@ -423,27 +436,27 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     schema = "doc long, held_out boolean, n_tokens long, n_known long, base_score double, inside double, codes binary"
     read = materialize(dealt.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(lambda a, b: _read_texts(counts, a, b), schema))
 
-    tuned = F.pmod(F.xxhash64("codes"), F.lit(TUNING)) == 0
-    training = read.where("not held_out")
-
     choices = Choices(places)
+    # Equal texts are in the same half, so that none is judged by counts of itself.
+    halves = [read.where("not held_out").where(F.pmod(F.xxhash64("codes"), F.lit(2)) == k).select("codes") for k in range(2)]
 
-    def contexts(rows: DataFrame, tokens: int) -> DataFrame:
-        tasks = tokens // TASK_TOKENS + 1
-        return _added(rows.select("codes").coalesce(tasks).mapInArrow(partial(_count_contexts, choices), "sums binary"), tasks)
+    def contexts(rows: DataFrame) -> DataFrame:
+        tasks = total // 2 // TASK_TOKENS + 1
+        return _added(rows.coalesce(tasks).mapInArrow(partial(_count_contexts, choices), "sums binary"), tasks)
 
     def shared(seen: DataFrame) -> Broadcast:
         return spark.sparkContext.broadcast((choices, *seen.mapInArrow(partial(_contexts, choices), "levels binary, values binary").collect()[0]))
 
     weights = np.full((len(DIGITS), 3, LEVELS), 0.4, np.float32)
-    seen = materialize(contexts(training.where(~tuned), total))
-    tables = shared(seen)
-    tasks = total // TUNING // TASK_TOKENS + TASKS
-    tuning = training.where(tuned).select("codes").coalesce(tasks)
-    for _ in range(ROUNDS if ends else 0):
-        slope, fall = _total(tuning.mapInArrow(partial(_slopes, tables, weights), "sums binary"), tasks).reshape(2, *weights.shape)
-        weights = np.clip(weights + 0.7 * (slope + 0.4 - weights) / (fall + 1), 0, 1.5).astype(np.float32)  # a weak pull to 0.4
-    tables.destroy()
-    tables = shared(_added(seen.union(contexts(training.where(tuned), total // TUNING)), 2))
+    seen = [materialize(contexts(half)) for half in halves]
+    tasks, falls = total // 2 // TASK_TOKENS + TASKS, 1
+    for half, other in zip(halves, reversed(seen)) if ends else ():
+        tables = shared(other)
+        slope, fall = _total(half.coalesce(tasks).mapInArrow(partial(_slopes, tables, weights), "sums binary"), tasks).reshape(2, *weights.shape)
+        tables.destroy()
+        falls = falls + fall  # so that both halves count alike
+        step = 0.85 * (slope + 0.4 - weights) / falls  # a weak pull to 0.4
+        weights = np.clip(weights + step, LEAST_WEIGHT, MOST_WEIGHT).astype(np.float32)
+    tables = shared(_added(seen[0].union(seen[1]), 2))
     scored = read.mapInArrow(partial(_score, tables, weights, counts.unseen), "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

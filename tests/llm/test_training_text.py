@@ -336,6 +336,13 @@ def test_language_model_knows_which_word_follows(spark):
     assert all(got[i] > -0.7 for i in range(390, 400)) and got[400] < -2
 
 
+def test_language_model_weighs_context_by_every_text(spark):
+    words = [f"{w}{k}" for w in WORDS for k in range(10)]
+    rows = [(i, " ".join(words[(i * 17 + k) % len(words)] for k in range(400)), "s") for i in range(9)]
+    got = {r.doc_id: r.score / r.n_tokens for r in score_texts(frame(spark, rows), "doc_id = 8").collect()}
+    assert got[8] > -0.066  # -0.071 with the weights that training starts from
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://Shop.Example.com/en/1?q", "https://www.example.com/en/2#x", "x://a.net/fr/", "no scheme", None, "http://ads.org?x/y", "http://a.com"]
     labelled = [(f"http://ads{k}.org/win/{k}", True) for k in range(40)] + [(f"http://news{k}.org/read/{k}", False) for k in range(40)]
