@@ -16,28 +16,24 @@ def components(links: DataFrame) -> DataFrame:
     id to itself, are ignored; no links give no rows.
 
     Every round hangs each id's larger neighbours, then its smaller ones, on
-    the smallest neighbour, until the links no longer change; the number of
-    rounds grows with the logarithm of the longest chain.
+    the smallest neighbour, until every id hangs on the smallest of its group;
+    the number of rounds grows with the logarithm of the longest chain.
     """
     edges = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    seen = _fingerprint(edges)
-    while seen[0]:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
+    while not _settled(edges):
+        ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
+        least = ends.groupBy(F.col("x.a").alias("b")).agg(F.min("x.b").alias("m")).select("b", F.least("b", "m").alias("m"))
+        large = edges.join(least, "b").select("a", F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = materialize(small.where("a <> b").distinct())
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(edges: DataFrame) -> bool:
+    """Whether every id hangs on one other id at most, and nothing hangs on an id that hangs itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("x"))
+    ids = ends.groupBy("x.id").agg(F.sum("x.up").alias("up"), F.min("x.up").alias("low"))
+    return ids.where("up > 1 or (up = 1 and low = 0)").agg(F.count("*")).first()[0] == 0

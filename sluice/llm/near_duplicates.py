@@ -13,6 +13,8 @@ pairs: its members are compared with one lead and linked groups are merged.
 Members that are still apart are compared with the rest by how each differs
 from the lead: what two members differ in is what only one of these two
 differences holds, so no text is read again and only links leave the join.
+Near copies share many bands, so all that one lead was compared with meet once
+where that makes fewer pairs than meeting in every band.
 """
 
 from __future__ import annotations
@@ -143,8 +145,8 @@ def _differences(width: int, apart: float, batches: Iterator[pa.RecordBatch]) ->
             difference = pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[single].view(np.int64)))
             linked = counts <= apart * np.bincount(owner, minlength=n) + 1e-9
             size = np.bincount(owner_b, minlength=n).astype(np.int64)
-            columns = [*part.select(["a", "b"]).columns, pa.array(size), difference, pa.array(linked)]
-            yield pa.record_batch(columns, ["a", "b", "size", "difference", "linked"])
+            columns = [*part.select(["a", "b", "met"]).columns, pa.array(size), difference, pa.array(linked)]
+            yield pa.record_batch(columns, ["a", "b", "met", "size", "difference", "linked"])
 
 
 def near_duplicates(
@@ -177,45 +179,60 @@ def near_duplicates(
         .withColumn("first", F.when(F.size("keys") > 0, F.col("first")).otherwise(F.col("doc")))
         .select("doc", "first", F.when(F.col("doc") == F.col("first"), F.col("keys")).alias("keys"))
     )
-    groups = components(_links(texts, signed, width, similarity)).select(F.col("id").alias("first"), "component")
-    grouped = signed.select("doc", "first").join(groups, "first", "left").select("doc", F.coalesce("component", "first").alias("class_id"))
+    groups, merged = _groups(texts, signed, width, similarity)
+    grouped = signed.select("doc", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
+    grouped = grouped.select("doc", F.coalesce("component", "first").alias("id")).join(merged, "id", "left")
+    grouped = grouped.select("doc", F.coalesce("component", "id").alias("class_id"))
     rest = source.where("doc is null or text is null").select("doc", F.col("doc").alias("class_id"))
     return grouped.union(rest).select(
         F.col("doc").alias(id_column), "class_id", F.coalesce(F.col("doc") == F.col("class_id"), F.lit(True)).alias("kept")
     )
 
 
-def _links(texts: DataFrame, signed: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Links between different texts that connect everything which is similar and shares a band."""
+def _groups(texts: DataFrame, signed: DataFrame, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Groups of different texts that are similar and share a band: those that leads connect, and which of these belong together."""
     banded = signed.where("keys is not null").select(F.explode("keys").alias("key"), "doc")
     shared = materialize(banded.join(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     # The text that the others were copied from shares the most bands with them, which makes it the best lead.
     company = shared.groupBy("doc").agg(F.sum("n").alias("company"))
     lead = shared.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", "doc")).alias("x"))
-    shared = materialize(shared.join(lead.select("key", F.col("x.doc").alias("lead")), "key").where("doc <> lead").drop("n"))
-    leads = shared.select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct()
+    shared = materialize(shared.join(lead.select("key", F.col("x.doc").alias("lead")), "key").where("doc <> lead"))
+    # met: how many documents this one would meet in all the bands that it shares with the lead.
+    leads = shared.groupBy(F.col("lead").alias("a"), F.col("doc").alias("b")).agg(F.sum("n").alias("met"))
     involved = leads.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = materialize(texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"]))
     a, b = (texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
 
     # Two texts of this similarity differ in at most this share of the elements of both.
     apart = (1 - similarity) / (1 + similarity)
-    schema = "a long, b long, size long, difference array<long>, linked boolean"
+    schema = "a long, b long, met long, size long, difference array<long>, linked boolean"
     compared = materialize(leads.join(a, "a").join(b, "b").mapInArrow(partial(_differences, width, apart), schema))
-    links = compared.where("linked").select("a", "b")
-
-    groups = components(links).select(F.col("id").alias("doc"), "component")
-    members = shared.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = members.groupBy("key").agg(F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(mixed.where("low < high").select("key", "usual"), "key")
-    differences = compared.select(F.col("a").alias("lead"), F.col("b").alias("doc"), "size", "difference")
-    members = materialize(members.join(differences, ["lead", "doc"]).drop("lead"))
+    groups = components(compared.where("linked").select("a", "b"))
+
+    members = _meetings(compared, groups, shared)
     one = members.where("component <> usual").withColumnRenamed("doc", "a")
-    other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc", "component", "size", "difference")))
+    other = members.select("lead", "key", *(F.col(c).alias(f"other_{c}") for c in ("doc", "component", "size", "difference")))
     most = f"{apart} * (size + other_size) + 1e-9"
-    pairs = one.join(other, "key").where(
+    pairs = one.join(other, ["lead", "key"]).where(
         "component <> other_component and (other_component = usual or a < other_doc)"
         f" and abs(size(difference) - size(other_difference)) <= {most}"
         f" and size(difference) + size(other_difference) - 2 * size(array_intersect(difference, other_difference)) <= {most}"
     )
-    return links.union(pairs.select("a", F.col("other_doc").alias("b")).distinct())
+    return groups, components(pairs.select(F.col("component").alias("a"), F.col("other_component").alias("b")))
+
+
+def _meetings(compared: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
+    """Where the documents of each lead meet that ``groups`` leaves apart: all at once (key 0), or in each band if that makes fewer pairs."""
+    members = compared.select(F.col("a").alias("lead"), F.col("b").alias("id"), "met", "size", "difference")
+    members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).withColumnRenamed("id", "doc")
+    mixed = members.groupBy("lead").agg(
+        F.mode("component").alias("usual"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        (F.count("*") * F.count("*") <= F.sum("met")).alias("once"),
+    )
+    members = members.join(mixed.where("low < high").drop("low", "high"), "lead").drop("met")
+    # Spark splits the join of a large lead by the tasks that its rows come from, on both sides: into 16 * 16 parts.
+    members = materialize(members.repartition("lead", F.expr("pmod(xxhash64(doc), 16)")))
+    banded = members.where("not once").join(shared.select("lead", "doc", "key"), ["lead", "doc"])
+    return members.where("once").withColumn("key", F.lit(0).cast("long")).unionByName(banded).drop("once")

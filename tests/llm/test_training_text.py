@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, drop_toxic, run
 from sluice.llm.boilerplate_lines import without_boilerplate
+from sluice.llm import components as grouping
 from sluice.llm.components import components
 from sluice.llm.decontamination import benchmark_hits, fold_words
 from sluice.llm.embedding_links import embedding_links
 from sluice.llm.language_model import score_texts
 from sluice.llm.mixture import Mixture, permuted, targets
-from sluice.llm.near_duplicates import dart_signatures, near_duplicates
+from sluice.llm.near_duplicates import _meetings, dart_signatures, near_duplicates
 from sluice.llm.repeated_passages import without_repeats
 from sluice.llm.shards import assign_shards
 from sluice.llm.toxicity import train
@@ -69,6 +70,15 @@ def test_components_match_union_find(spark):
     assert got == {i: least for i, least in classes({x for link in links for x in link}, links).items() if i != least}
 
 
+def test_components_stop_when_every_id_hangs_on_the_smallest(spark, monkeypatch):
+    computed = []
+    monkeypatch.setattr(grouping, "materialize", lambda df: computed.append(df) or df.localCheckpoint())
+    links = [(1, k) for k in range(2, 30)] + [(50, 51)]
+    got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {b: a for a, b in links}
+    assert len(computed) == 1
+
+
 def test_vectors_link_within_labels_of_text(spark):
     rows = [(k, "ab"[k % 2], [1.0, k / 1000, 0.0]) for k in range(6)] + [(9, None, [1.0, 0.0, 0.0])]
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()}
@@ -113,6 +123,17 @@ def test_near_duplicates_link_texts_that_are_far_from_the_most_copied_one(spark)
     assert {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()} == wanted
 
 
+def test_near_copies_that_share_many_bands_meet_once(spark):
+    near = [(1, doc, key, 9) for doc in range(2, 10) for key in range(101, 109)]
+    far = [(20, doc, 200 + doc // 2, 3) for doc in range(22, 42)]
+    shared = spark.createDataFrame(near + far, "lead long, doc long, key long, n long")
+    compared = shared.groupBy(F.col("lead").alias("a"), F.col("doc").alias("b")).agg(F.sum("n").alias("met"))
+    compared = compared.selectExpr("*", "5L as size", "array(b) as difference", "false as linked")
+    groups = spark.createDataFrame([], "id long, component long")
+    got = sorted((r.lead, r.doc, r.key) for r in _meetings(compared, groups, shared).collect())
+    assert got == [(1, doc, 0) for doc in range(2, 10)] + [(lead, doc, key) for lead, doc, key, _ in far]
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     points = rng.standard_normal((60, 20))
